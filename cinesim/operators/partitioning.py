@@ -162,8 +162,6 @@ def salted_join(
     )
     s = small.join(hot_df, list(keys), "left").withColumn(
         "_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ).cast("int"),
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
     return b.drop("_hot").join(s.drop("_hot"), list(keys) + ["_salt"], how).drop("_salt")

@@ -108,6 +108,11 @@ def _tile_inputs(postings: DataFrame, n_items: int, block: int):
     return left, right
 
 
+def _term_ids(pdf: pd.DataFrame) -> np.ndarray:
+    # A block with no postings arrives as an empty frame without columns.
+    return pdf["term_id"].to_numpy() if len(pdf) else np.empty(0, dtype=np.int64)
+
+
 def _dense(pdf: pd.DataFrame, lo: int, hi: int, terms: np.ndarray) -> np.ndarray:
     m = np.zeros((hi - lo, len(terms)), dtype=np.float64)
     if len(pdf):
@@ -121,7 +126,7 @@ def _tile_scores(key, left: pd.DataFrame, right: pd.DataFrame, block: int, n_ite
     ti, tj = int(key[0]), int(key[1])
     lo_i, hi_i = ti * block, min((ti + 1) * block, n_items)
     lo_j, hi_j = tj * block, min((tj + 1) * block, n_items)
-    terms = np.union1d(left["term_id"].to_numpy(), right["term_id"].to_numpy())
+    terms = np.union1d(_term_ids(left), _term_ids(right))
     a = _dense(left, lo_i, hi_i, terms)
     b = _dense(right, lo_j, hi_j, terms)
     # Counts are small integers, so float64 products and sums are exact.
@@ -235,3 +240,47 @@ def score_histogram(pair_scores: DataFrame, n_items: int) -> DataFrame:
     return filled.select(
         "bucket", F.when(F.col("bucket") == 0, F.lit(total - positive)).otherwise(F.col("pairs")).alias("pairs")
     )
+
+
+def tiled_pairs_at_least(postings: DataFrame, n_items: int, threshold: float, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``src, dst, score`` for pairs of distinct items, ``src < dst``, with score at least ``threshold``.
+
+    The threshold is applied inside each tile, so only qualifying pairs leave it.
+    """
+
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        ti, tj, lo_i, lo_j, s = _tile_scores(key, left, right, block, n_items)
+        ok = (s >= threshold) & (s > 0)
+        if ti == tj:
+            ok &= np.triu(np.ones_like(ok, dtype=bool), k=1)
+        r, c = np.nonzero(ok)
+        return pd.DataFrame({"src": (r + lo_i).astype(np.int64), "dst": (c + lo_j).astype(np.int64), "score": s[r, c]})
+
+    left, right = _tile_inputs(postings, n_items, block)
+    return left.groupBy("ti", "tj").cogroup(right.groupBy("ti", "tj")).applyInPandas(run, PAIR_SCHEMA)
+
+
+HISTOGRAM_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("pairs", T.LongType())])
+
+
+def tiled_histogram(postings: DataFrame, n_items: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``bucket, pairs`` over ordered pairs of distinct items, zeros included.
+
+    Bucket 0 holds score 0 exactly; bucket b in 1..10 holds (b-1)/10 < score <= b/10.
+    Each tile reduces its block of scores to eleven counts, so no pair rows
+    are ever materialised.
+    """
+
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        ti, tj, lo_i, lo_j, s = _tile_scores(key, left, right, block, n_items)
+        b = np.where(s > 0, np.minimum(np.ceil(s * 10), 10), 0).astype(np.int64)
+        if ti == tj:
+            # Diagonal entries are an item with itself, not part of the population.
+            counts = np.bincount(b.reshape(-1), minlength=11) - np.bincount(np.diagonal(b), minlength=11)
+        else:
+            counts = 2 * np.bincount(b.reshape(-1), minlength=11)
+        return pd.DataFrame({"bucket": np.arange(11, dtype=np.int32), "pairs": counts.astype(np.int64)})
+
+    left, right = _tile_inputs(postings, n_items, block)
+    per_tile = left.groupBy("ti", "tj").cogroup(right.groupBy("ti", "tj")).applyInPandas(run, HISTOGRAM_SCHEMA)
+    return per_tile.groupBy("bucket").agg(F.sum("pairs").cast("long").alias("pairs"))

@@ -95,7 +95,7 @@ class CatalogBuild:
         tokens = tags.tag_tokens(self.cast_names, self.director_job)
         unstemmed = F.when(~F.col("_invalid"), F.lower(F.array_join(tokens, " ")))
         docs = flagged.select(
-            "id", "movie_id", "title", "genres", "keywords", "cast", "crew", "copies", "_invalid",
+            "id", "movie_id", "title", "overview", "genres", "keywords", "cast", "crew", "copies", "_invalid",
             stem_document(unstemmed).alias("tags"),
         )
         return store.write_table(docs, self.path("documents"))
