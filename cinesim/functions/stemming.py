@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from cinesim.functions import porter
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def stem_document(texts: pd.Series) -> pd.Series:
     """Replace each white-space token of each document by its stem; tokens rejoin with single spaces.
 
@@ -23,7 +24,7 @@ def stem_document(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: porter.stem_text(t, memo))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def stem_token(tokens: pd.Series) -> pd.Series:
     """Stem of each single token."""
     return tokens.map(lambda t: None if t is None else porter.stem(t))
