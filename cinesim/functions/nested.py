@@ -23,6 +23,23 @@ def decode_records(cell: Column, strict: bool = True) -> Column:
     return F.from_json(cell, RECORDS_SCHEMA, opts)
 
 
+def decoded_invalid(cell: Column, records: Column, need_job: bool = False) -> Column:
+    """:func:`invalid_cell` for a cell already decoded (non-strictly) into ``records``.
+
+    Cheap checks come first: a cell that fails to parse, is not an array, or
+    has a record without the fields.  Only cells whose text shows a ``name`` or
+    ``job`` value that does not start with a quote get the exact per-element
+    type check, so the common case costs one parse.
+    """
+    keys = "(name|job)" if need_job else "name"
+    suspect = F.regexp_like(cell, F.lit(f'"{keys}"\\s*:\\s*[^"\\s]'))
+    missing = F.exists(records, lambda r: r["name"].isNull())
+    if need_job:
+        missing = missing | F.exists(records, lambda r: r["job"].isNull())
+    basic = records.isNull() | ~F.startswith(F.ltrim(cell), F.lit("[")) | missing
+    return cell.isNotNull() & (basic | (suspect & invalid_cell(cell, need_job)))
+
+
 def _required(value: Column, what: str) -> Column:
     return F.when(value.isNull(), F.raise_error(F.lit(f"nested record without a {what}"))).otherwise(value)
 

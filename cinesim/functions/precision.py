@@ -12,34 +12,44 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HALF_MIN_EXPONENT = -14  # smallest normal binary16 exponent; below it values are subnormal
+HALF_MAX_EXPONENT = 15
 HALF_MANTISSA_BITS = 10
-HALF_MAX = 65504.0
+# Magnitudes from here on round to infinity (halfway between 65504 and 65536).
+HALF_OVERFLOW = 65520.0
+# Positive values at or below this (half the smallest subnormal) round to zero.
+HALF_ZERO_BOUND = 2.0 ** (HALF_MIN_EXPONENT - HALF_MANTISSA_BITS - 1)
 
 
-def to_half(x: Column) -> Column:
-    """Round a non-negative or negative double to the nearest binary16 value (ties to even).
+def half_spacing(x: Column) -> Column:
+    """Distance between neighbouring binary16 values around ``x``: ``2^(e - 10)`` for binade ``e``.
 
-    The spacing of binary16 values around ``x`` is ``2^(e - 10)`` where ``e`` is the
-    binary exponent of ``x``, floored at the subnormal exponent.  ``bround`` with
-    scale 0 rounds half to even.  Zero stays zero; magnitudes above the largest
-    finite half round to infinity.
+    A balanced tree of comparisons against the binade bounds ``2^e`` (five
+    comparisons per value), so no logarithm and no large generated code.
     """
     ax = F.abs(x)
-    guess = F.floor(F.log2(ax))
-    # log2 is computed as a ratio of logarithms; correct an off-by-one at powers of two.
-    exact = (
-        F.when(ax >= F.pow(F.lit(2.0), guess + 1), guess + 1)
-        .when(ax < F.pow(F.lit(2.0), guess), guess - 1)
-        .otherwise(guess)
-    )
-    exponent = F.greatest(exact, F.lit(HALF_MIN_EXPONENT))
-    unit = F.pow(F.lit(2.0), exponent - HALF_MANTISSA_BITS)
+    exps = list(range(HALF_MIN_EXPONENT + 1, HALF_MAX_EXPONENT + 1))  # binade lower bounds above the smallest
+
+    def build(lo: int, hi: int) -> Column:
+        # Values here lie in binades exps[lo-1] .. exps[hi-1] (index -1 is the subnormal range).
+        if lo == hi:
+            e = HALF_MIN_EXPONENT if lo == 0 else exps[lo - 1]
+            return F.lit(2.0 ** (e - HALF_MANTISSA_BITS))
+        mid = (lo + hi + 1) // 2
+        return F.when(ax < F.lit(2.0 ** exps[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+
+    return build(0, len(exps))
+
+
+def to_half(x: Column) -> Column:
+    """Round a double to the nearest binary16 value (ties to even), as a float; zero stays zero."""
+    unit = half_spacing(x)
     rounded = F.rint(x / unit) * unit
-    overflow = F.abs(rounded) > F.lit(HALF_MAX)
-    value = (
-        F.when(x.isNull(), F.lit(None))
-        .when(x == 0, x)
-        .when(overflow, F.signum(x) * F.lit(float("inf")))
-        .otherwise(rounded)
-    )
-    return value.cast("float")
+    return F.when(F.abs(x) < F.lit(HALF_OVERFLOW), rounded).otherwise(F.signum(x) * F.lit(float("inf"))).cast("float")
+
+
+def rounds_above_zero(x: Column) -> Column:
+    """True when a positive ``x`` keeps a non-zero value at half precision.
+
+    Stated on the unrounded value, so the condition reaches the Parquet scan.
+    """
+    return x > F.lit(HALF_ZERO_BOUND)

@@ -208,17 +208,34 @@ def top_per_seed(candidates: DataFrame, n_items: int, keep: int) -> DataFrame:
     """
     spark = candidates.sparkSession
     score_type = candidates.schema["score"].dataType
+    w = Window.partitionBy("src").orderBy(F.desc("score"), F.asc("dst"))
+    # Limit first: the window group limit keeps `keep` rows per seed before the shuffle.
+    best = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= keep).drop("rank")
     pad = min(keep, n_items)
     padding = spark.range(n_items).select(
         F.col("id").alias("src"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pad - 1).cast("long"))).alias("dst"),
         F.lit(0.0).cast(score_type).alias("score"),
     )
-    merged = candidates.unionByName(padding).groupBy("src", "dst").agg(F.max("score").alias("score"))
-    w = Window.partitionBy("src").orderBy(F.desc("score"), F.asc("dst"))
+    merged = best.unionByName(padding).groupBy("src", "dst").agg(F.max("score").alias("score"))
     return merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= keep)
 
 
+def cluster_by_src(pairs: DataFrame, n_items: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Lay out pair rows so each output file holds whole, sorted ranges of ``src``.
+
+    Rows are hash-partitioned on the ``src`` block (consecutive positions), so
+    a lookup by ``src`` touches one file and its row groups are skipped by
+    their min/max statistics.  Unlike a sampled range partitioning, this
+    needs no extra pass over the (expensive) input.
+    """
+    n_blocks = max(1, math.ceil(n_items / block))
+    return (
+        pairs.repartition(n_blocks, F.floor(F.col("src") / F.lit(block)))
+        .sortWithinPartitions("src", "dst")
+    )
+
+
 def score_histogram(pair_scores: DataFrame, n_items: int) -> DataFrame:
     """Pairs of distinct items per tenth of score; bucket 0 holds the zero pairs.
 

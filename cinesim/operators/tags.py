@@ -23,12 +23,20 @@ DEFAULT_CAST_NAMES = 3  # cast members taken, in billing order
 DEFAULT_DIRECTOR_JOB = "Director"  # crew job whose names are taken, matched exactly
 
 
-def tag_tokens(cast_names: int = DEFAULT_CAST_NAMES, director_job: str = DEFAULT_DIRECTOR_JOB) -> Column:
-    """The unstemmed token list of a joined row, before lower-casing."""
-    genres = nested.record_names(nested.decode_records(F.col("genres")))
-    keywords = nested.record_names(nested.decode_records(F.col("keywords")))
-    cast = nested.first_names(nested.decode_records(F.col("cast")), cast_names)
-    directors = nested.names_with_job(nested.decode_records(F.col("crew")), director_job)
+def tag_tokens(
+    cast_names: int = DEFAULT_CAST_NAMES,
+    director_job: str = DEFAULT_DIRECTOR_JOB,
+    decoded: dict[str, Column] | None = None,
+) -> Column:
+    """The unstemmed token list of a joined row, before lower-casing.
+
+    ``decoded`` may hold already-decoded record columns by source column name.
+    """
+    rec = decoded or {c: nested.decode_records(F.col(c)) for c in ("genres", "keywords", "cast", "crew")}
+    genres = nested.record_names(rec["genres"])
+    keywords = nested.record_names(rec["keywords"])
+    cast = nested.first_names(rec["cast"], cast_names)
+    directors = nested.names_with_job(rec["crew"], director_job)
     return F.concat(
         text.squash_spaces(genres),
         text.squash_spaces(keywords),

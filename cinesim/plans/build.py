@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesim.functions import nested
-from cinesim.functions.precision import to_half
+from cinesim.functions.precision import rounds_above_zero, to_half
 from cinesim.functions.stemming import stem_document
 from cinesim.operators import catalog, ranking, similarity, tags, vectors
 from cinesim.operators.partitioning import dense_positions
@@ -88,11 +88,15 @@ class CatalogBuild:
         get no tags, so a bad cell never raises half-way through a task).
         """
         joined = catalog.cleaned_join(self.movies, self.credits)
+        # Each nested cell is decoded once (non-strictly) and read by both the check and the tags.
+        decoded = joined.select(
+            "*", *[nested.decode_records(F.col(c), strict=False).alias(f"_{c}") for c in NESTED_COLUMNS]
+        )
         invalid = F.lit(False)
         for c, need_job in NESTED_COLUMNS.items():
-            invalid = invalid | nested.invalid_cell(F.col(c), need_job)
-        flagged = joined.withColumn("_invalid", invalid)
-        tokens = tags.tag_tokens(self.cast_names, self.director_job)
+            invalid = invalid | nested.decoded_invalid(F.col(c), F.col(f"_{c}"), need_job)
+        flagged = decoded.withColumn("_invalid", invalid)
+        tokens = tags.tag_tokens(self.cast_names, self.director_job, {c: F.col(f"_{c}") for c in NESTED_COLUMNS})
         unstemmed = F.when(~F.col("_invalid"), F.lower(F.array_join(tokens, " ")))
         docs = flagged.select(
             "id", "movie_id", "title", "overview", "genres", "keywords", "cast", "crew", "copies", "_invalid",
@@ -153,9 +157,9 @@ class CatalogBuild:
 
     @cached_property
     def similarity(self) -> DataFrame:
-        """Full-precision scores of all positive pairs, range-clustered by ``src`` for lookups."""
+        """Full-precision scores of all positive pairs, clustered by ``src`` for lookups."""
         scores = similarity.tiled_pair_scores(self.postings, self.n_items, self.block)
-        clustered = scores.repartitionByRange("src").sortWithinPartitions("src", "dst")
+        clustered = similarity.cluster_by_src(scores, self.n_items, self.block)
         return store.write_table(clustered, self.path("similarity"))
 
     @cached_property
@@ -165,7 +169,7 @@ class CatalogBuild:
         A narrow rewrite of the stored table, so it keeps its clustering by ``src``.
         """
         stored = self.spark.read.parquet(self.path("similarity"))
-        half = stored.select("src", "dst", to_half(F.col("score")).alias("score")).where(F.col("score") > 0)
+        half = stored.where(rounds_above_zero(F.col("score"))).select("src", "dst", to_half(F.col("score")).alias("score"))
         return store.write_table(half, self.path("similarity_half"), compression="zstd")
 
     # -- neighbours --------------------------------------------------------

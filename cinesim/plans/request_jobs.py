@@ -64,16 +64,15 @@ def approx_heavy_hitter_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answers_by_title(build: CatalogBuild) -> DataFrame:
-    """``title, rank, pos, id, shown_title, score``: the rows the page shows for each title (half-precision ranking).
+    """``title, rank, pos, id, shown_title, score``: the rows the page shows for each item title.
 
-    One row set per distinct item title: the title's seed is its first item,
-    and the five rows come from the stored half-precision neighbour ranking.
+    A title's seed is its first item; its rows are that seed's five
+    recommendations ranked on half-precision scores (the serving ranking),
+    taken from the written half-precision neighbour table.
     """
     lookup = ranking.first_position_by_title(build.items).select("title", F.col("pos").alias("seed_pos"))
-    ranked = build.stored_neighbours("first")
-    shown = ranked.join(
-        build.items.select(F.col("pos").alias("dst_pos"), "id", F.col("title").alias("shown_title")), "dst_pos"
-    )
+    shown = build.neighbours("first", half=True)
+    shown = shown.select("seed_pos", "rank", "dst_pos", "id", F.col("title").alias("shown_title"), "score")
     return lookup.join(shown, "seed_pos").select(
         "title", "rank", F.col("dst_pos").alias("pos"), "id", "shown_title", "score"
     )
@@ -97,7 +96,6 @@ def answer_requests(build: CatalogBuild, log: DataFrame) -> DataFrame:
 def answer_title_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five recommendations for every distinct logged lookup, keyed by ``request_id``."""
     build = CatalogBuild.from_exports(spark, base_dir)
-    build.similarity
     return answer_requests(build, _log(spark, base_dir)).select(*ANSWER_COLUMNS)
 
 

@@ -131,3 +131,20 @@ def test_to_half_matches_ieee(spark):
              0.9998: 1.0, 1e-8: 0.0, 0.0: 0.0}
     small = spark.createDataFrame([(k,) for k in cases], "x double")
     assert {r[0]: r[1] for r in small.select("x", to_half(F.col("x"))).collect()} == cases
+
+
+def test_decoded_invalid_agrees_with_exact_check(spark):
+    cells = [
+        "[]", '[{"name": "a", "id": 3}]', "oops", '{"name": "a"}', "[1]", '[{"name": 5}]', '[{"x": 1}]',
+        "[{'name': 'a'}]", '[{"name": "a"},]', None, '[{"name": "a\\\\"b"}]', ' [{"name" : true}]',
+        '[{"name": "x", "other": {"name": 1}}]', '[{"name": null}]',
+    ]
+    df = spark.createDataFrame([(c,) for c in cells], "c string").withColumn(
+        "r", nested.decode_records(F.col("c"), strict=False)
+    )
+    for need_job in (False, True):
+        rows = df.select(
+            nested.invalid_cell(F.col("c"), need_job).alias("exact"),
+            nested.decoded_invalid(F.col("c"), F.col("r"), need_job).alias("fast"),
+        ).collect()
+        assert [r["exact"] for r in rows] == [r["fast"] for r in rows]
