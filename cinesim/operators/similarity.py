@@ -115,7 +115,7 @@ def _term_ids(pdf: pd.DataFrame) -> np.ndarray:
 
 def _dense(pdf: pd.DataFrame, lo: int, hi: int, terms: np.ndarray) -> np.ndarray:
     m = np.zeros((hi - lo, len(terms)), dtype=np.float64)
-    if len(pdf):
+    if len(pdf) and len(terms):
         rows = pdf["pos"].to_numpy() - lo
         cols = np.searchsorted(terms, pdf["term_id"].to_numpy())
         m[rows, cols] = pdf["n"].to_numpy().astype(np.float64)
@@ -195,7 +195,7 @@ def tiled_candidates(
     return left.groupBy("ti", "tj").cogroup(right.groupBy("ti", "tj")).applyInPandas(run, schema)
 
 
-def top_per_seed(candidates: DataFrame, n_items: int, keep: int) -> DataFrame:
+def top_per_seed(candidates: DataFrame, n_items: int, keep: int, seeds: DataFrame | None = None) -> DataFrame:
     """``src, dst, score, rank``: each seed's ``keep`` best candidates, ranked 1..keep.
 
     Order is score descending, then ``dst`` ascending.  Every seed (positions
@@ -204,7 +204,7 @@ def top_per_seed(candidates: DataFrame, n_items: int, keep: int) -> DataFrame:
     scores, so the zeros a short list needs are always present, even for a
     seed with no terms.  A ``row_number`` filter is planned as a window group
     limit, which keeps only ``keep`` rows per seed on the map side before the
-    shuffle.
+    shuffle.  ``seeds`` (a ``pos`` column) restricts the padding to some seeds.
     """
     spark = candidates.sparkSession
     score_type = candidates.schema["score"].dataType
@@ -212,8 +212,9 @@ def top_per_seed(candidates: DataFrame, n_items: int, keep: int) -> DataFrame:
     # Limit first: the window group limit keeps `keep` rows per seed before the shuffle.
     best = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= keep).drop("rank")
     pad = min(keep, n_items)
-    padding = spark.range(n_items).select(
-        F.col("id").alias("src"),
+    seed_pos = spark.range(n_items).select(F.col("id").alias("pos")) if seeds is None else seeds.select("pos")
+    padding = seed_pos.select(
+        F.col("pos").alias("src"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pad - 1).cast("long"))).alias("dst"),
         F.lit(0.0).cast(score_type).alias("score"),
     )
@@ -301,3 +302,70 @@ def tiled_histogram(postings: DataFrame, n_items: int, block: int = DEFAULT_BLOC
     left, right = _tile_inputs(postings, n_items, block)
     per_tile = left.groupBy("ti", "tj").cogroup(right.groupBy("ti", "tj")).applyInPandas(run, HISTOGRAM_SCHEMA)
     return per_tile.groupBy("bucket").agg(F.sum("pairs").cast("long").alias("pairs"))
+
+
+def _no_pairs() -> pd.DataFrame:
+    return pd.DataFrame({"src": np.empty(0, np.int64), "dst": np.empty(0, np.int64), "score": np.empty(0, np.float64)})
+
+
+MEMBER_TERM = -1  # marker posting: the item belongs to a side even if it has no terms
+
+
+def with_members(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """Postings plus one marker row per member position (``members`` has ``pos``)."""
+    marks = members.select("pos", F.lit(MEMBER_TERM).alias("term_id"), F.lit(0).cast("long").alias("n"))
+    return postings.select("pos", "term_id", "n").unionByName(marks)
+
+
+def tiled_candidates_between(
+    rows: DataFrame,
+    cols: DataFrame,
+    n_items: int,
+    keep: int,
+    block: int = DEFAULT_BLOCK,
+    all_columns: bool = False,
+) -> DataFrame:
+    """``src, dst, score``: for each seed of ``rows``, its ``keep`` best items among ``cols``, per block.
+
+    Both sides are postings with marker rows (:func:`with_members`) naming the
+    seeds and the candidate items, so items without terms take part with score
+    0.  With ``all_columns`` every position is a candidate and ``cols`` needs
+    no markers.  Unlike :func:`tiled_candidates` the two sides differ, so all
+    block pairs are formed, not only ``i <= j``.
+    """
+    n_blocks = max(1, math.ceil(n_items / block))
+
+    def keyed(p: DataFrame, side: str) -> DataFrame:
+        blk = F.floor(F.col("pos") / F.lit(block)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        if side == "rows":
+            return p.select(blk.alias("ti"), every.alias("tj"), "pos", "term_id", "n")
+        return p.select(every.alias("ti"), blk.alias("tj"), "pos", "term_id", "n")
+
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if not len(left):
+            return _no_pairs()
+        ti, tj = int(key[0]), int(key[1])
+        seeds = np.unique(left.loc[left["term_id"] == MEMBER_TERM, "pos"].to_numpy())
+        lo_j, hi_j = tj * block, min((tj + 1) * block, n_items)
+        if all_columns:
+            cand = np.arange(lo_j, hi_j)
+        elif len(right):
+            cand = np.unique(right.loc[right["term_id"] == MEMBER_TERM, "pos"].to_numpy())
+        else:
+            cand = np.empty(0, dtype=np.int64)
+        if not len(seeds) or not len(cand):
+            return _no_pairs()
+        lp = left[left["term_id"] != MEMBER_TERM]
+        rp = right[right["term_id"] != MEMBER_TERM] if len(right) else right
+        _, _, lo_i, _, s = _tile_scores(key, lp, rp, block, n_items)
+        s = s[np.ix_(seeds - lo_i, cand - lo_j)]
+        k = min(keep, s.shape[1])
+        idx = np.argsort(-s, axis=1, kind="stable")[:, :k]
+        r = np.repeat(np.arange(s.shape[0]), k)
+        c = idx.reshape(-1)
+        return pd.DataFrame({"src": seeds[r].astype(np.int64), "dst": cand[c].astype(np.int64), "score": s[r, c]})
+
+    left = keyed(rows, "rows")
+    right = keyed(cols, "cols")
+    return left.groupBy("ti", "tj").cogroup(right.groupBy("ti", "tj")).applyInPandas(run, PAIR_SCHEMA)

@@ -88,20 +88,7 @@ class CatalogBuild:
         get no tags, so a bad cell never raises half-way through a task).
         """
         joined = catalog.cleaned_join(self.movies, self.credits)
-        # Each nested cell is decoded once (non-strictly) and read by both the check and the tags.
-        decoded = joined.select(
-            "*", *[nested.decode_records(F.col(c), strict=False).alias(f"_{c}") for c in NESTED_COLUMNS]
-        )
-        invalid = F.lit(False)
-        for c, need_job in NESTED_COLUMNS.items():
-            invalid = invalid | nested.decoded_invalid(F.col(c), F.col(f"_{c}"), need_job)
-        flagged = decoded.withColumn("_invalid", invalid)
-        tokens = tags.tag_tokens(self.cast_names, self.director_job, {c: F.col(f"_{c}") for c in NESTED_COLUMNS})
-        unstemmed = F.when(~F.col("_invalid"), F.lower(F.array_join(tokens, " ")))
-        docs = flagged.select(
-            "id", "movie_id", "title", "overview", "genres", "keywords", "cast", "crew", "copies", "_invalid",
-            stem_document(unstemmed).alias("tags"),
-        )
+        docs = tag_documents(joined, self.cast_names, self.director_job)
         return store.write_table(docs, self.path("documents"))
 
     def check_nested_cells(self) -> None:
@@ -174,16 +161,23 @@ class CatalogBuild:
 
     # -- neighbours --------------------------------------------------------
 
-    def top_candidates(self, half: bool = False) -> DataFrame:
-        """Each seed's best ``k + 1`` items (rank 1..k+1), from the tiles; no pair table needed."""
-        cands = similarity.tiled_candidates(self.postings, self.n_items, self.k + 1, self.block, half=half)
-        return similarity.top_per_seed(cands, self.n_items, self.k + 1)
+    def top(self, half: bool = False) -> DataFrame:
+        """``src, dst, score, rank``: each seed's best ``k + 1`` items (rank 1..k+1), written.
+
+        Computed from the tiles, so no table of all pairs is needed.
+        """
+        name = f"top_{'half' if half else 'full'}"
+        if name not in self.__dict__:
+            cands = similarity.tiled_candidates(self.postings, self.n_items, self.k + 1, self.block, half=half)
+            ranked = similarity.top_per_seed(cands, self.n_items, self.k + 1)
+            self.__dict__[name] = store.write_table(ranked, self.path(name))
+        return self.__dict__[name]
 
     def neighbours(self, skip: str = "first", half: bool = False) -> DataFrame:
         """``seed_pos, rank, dst_pos, id, title, score`` for every seed, written."""
         name = f"neighbours_{skip}_{'half' if half else 'full'}"
         if name not in self.__dict__:
-            ranked = ranking.ranks_from_top(self.top_candidates(half), self.k, skip)
+            ranked = ranking.ranks_from_top(self.top(half), self.k, skip)
             out = ranking.attach_items(ranked, self.items).select(
                 "seed_pos", "rank", "dst_pos", "id", "title", "score"
             ).sortWithinPartitions("seed_pos", "rank")
@@ -197,6 +191,29 @@ class CatalogBuild:
         return ranking.ranks_from_top(top, self.k, skip)
 
 
+def tag_documents(
+    joined: DataFrame, cast_names: int = tags.DEFAULT_CAST_NAMES, director_job: str = tags.DEFAULT_DIRECTOR_JOB
+) -> DataFrame:
+    """Joined rows with ``_invalid`` (an undecodable nested cell) and stemmed ``tags``.
+
+    Each nested cell is decoded once (non-strictly) and read by both the check
+    and the tag builder.
+    """
+    decoded = joined.select(
+        "*", *[nested.decode_records(F.col(c), strict=False).alias(f"_{c}") for c in NESTED_COLUMNS]
+    )
+    invalid = F.lit(False)
+    for c, need_job in NESTED_COLUMNS.items():
+        invalid = invalid | nested.decoded_invalid(F.col(c), F.col(f"_{c}"), need_job)
+    flagged = decoded.withColumn("_invalid", invalid)
+    tokens = tags.tag_tokens(cast_names, director_job, {c: F.col(f"_{c}") for c in NESTED_COLUMNS})
+    unstemmed = F.when(~F.col("_invalid"), F.lower(F.array_join(tokens, " ")))
+    return flagged.select(
+        "id", "movie_id", "title", "overview", "genres", "keywords", "cast", "crew", "copies", "_invalid",
+        stem_document(unstemmed).alias("tags"),
+    )
+
+
 def seven_column_rows(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """The joined rows projected to the seven tag columns, repeats included, before cleaning."""
     return catalog.natural_join_rows(movies, credits).select(*catalog.TAG_INPUT_COLUMNS)
