@@ -157,3 +157,98 @@ def items_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seven_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return seven_column_rows(read_movies(spark, base_dir), read_credits(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above whose result plain SQL states exactly; tables are
+# registered as views under their names.
+
+JOINED_ROWS_SQL = """
+SELECT m.id, c.movie_id, m.title, m.overview, m.genres, m.keywords, c."cast", c.crew
+FROM movies m JOIN credits c ON m.title IS NOT DISTINCT FROM c.title
+"""
+
+CLEANED_ROWS_SQL = f"""
+SELECT genres, id, keywords, title, overview, "cast", crew FROM ({JOINED_ROWS_SQL}) j
+WHERE genres IS NOT NULL AND id IS NOT NULL AND keywords IS NOT NULL AND title IS NOT NULL
+  AND overview IS NOT NULL AND "cast" IS NOT NULL AND crew IS NOT NULL
+"""
+
+JOINED_NULL_COUNTS_SQL = f"""
+WITH j AS ({JOINED_ROWS_SQL})
+SELECT 'genres' AS column_name, count(*) FILTER (WHERE genres IS NULL) AS nulls FROM j
+UNION ALL SELECT 'id', count(*) FILTER (WHERE id IS NULL) FROM j
+UNION ALL SELECT 'keywords', count(*) FILTER (WHERE keywords IS NULL) FROM j
+UNION ALL SELECT 'title', count(*) FILTER (WHERE title IS NULL) FROM j
+UNION ALL SELECT 'overview', count(*) FILTER (WHERE overview IS NULL) FROM j
+UNION ALL SELECT 'cast', count(*) FILTER (WHERE "cast" IS NULL) FROM j
+UNION ALL SELECT 'crew', count(*) FILTER (WHERE crew IS NULL) FROM j
+"""
+
+CLEANED_DUPLICATE_COUNT_SQL = f"""
+SELECT (SELECT count(*) FROM ({CLEANED_ROWS_SQL})) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({CLEANED_ROWS_SQL}))) AS duplicates
+"""
+
+CLEANED_POSITIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY j.id, j.movie_id) - 1 AS pos, j.id, j.movie_id, j.title
+FROM ({JOINED_ROWS_SQL}) j
+WHERE genres IS NOT NULL AND id IS NOT NULL AND keywords IS NOT NULL AND title IS NOT NULL
+  AND overview IS NOT NULL AND "cast" IS NOT NULL AND crew IS NOT NULL
+"""
+
+ITEM_TITLES_SQL = f"SELECT pos, title FROM ({CLEANED_POSITIONS_SQL})"
+
+TITLES_WITH_SEVERAL_ITEMS_SQL = f"""
+SELECT title, count(*) AS n_items, min(pos) AS first_pos, count(DISTINCT id) AS n_ids
+FROM ({CLEANED_POSITIONS_SQL}) GROUP BY title HAVING count(*) >= 2
+"""
+
+UNMATCHED_ROWS_SQL = """
+SELECT DISTINCT 'movies' AS side, m.id AS row_id, m.title FROM movies m
+WHERE NOT EXISTS (SELECT 1 FROM credits c WHERE c.title IS NOT DISTINCT FROM m.title)
+UNION ALL
+SELECT DISTINCT 'credits', c.movie_id, c.title FROM credits c
+WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.title IS NOT DISTINCT FROM c.title)
+"""
+
+TITLE_COLLISIONS_SQL = """
+SELECT title, count(DISTINCT id) AS n_ids, list_sort(list(DISTINCT id)) AS ids
+FROM movies WHERE title IS NOT NULL GROUP BY title HAVING count(DISTINCT id) >= 2
+"""
+
+GENRE_FILM_COUNTS_SQL = """
+SELECT genre, count(DISTINCT id) AS films
+FROM (SELECT id, unnest(json_extract_string(genres, '$[*].name')) AS genre FROM movies)
+GROUP BY genre
+"""
+
+KEYWORD_FILM_COUNTS_SQL = """
+SELECT keyword, count(DISTINCT id) AS films
+FROM (SELECT id, unnest(json_extract_string(keywords, '$[*].name')) AS keyword FROM movies)
+GROUP BY keyword
+"""
+
+DIRECTOR_FILM_COUNTS_SQL = """
+WITH r AS (
+  SELECT movie_id, unnest(from_json(crew, '[{"id": "BIGINT", "name": "VARCHAR", "job": "VARCHAR"}]')) AS e
+  FROM credits)
+SELECT e.id AS person_id, min(e.name) AS name, count(DISTINCT movie_id) AS films
+FROM r WHERE e.job = 'Director' GROUP BY e.id
+"""
+
+CAST_APPEARANCE_COUNTS_SQL = """
+WITH r AS (
+  SELECT movie_id, unnest(from_json("cast", '[{"id": "BIGINT", "name": "VARCHAR"}]')) AS e,
+         generate_subscripts(from_json("cast", '[{"id": "BIGINT", "name": "VARCHAR"}]'), 1) AS i
+  FROM credits)
+SELECT e.id AS person_id, min(e.name) AS name, count(DISTINCT movie_id) AS films,
+       count(DISTINCT movie_id) FILTER (WHERE i <= 3) AS top_billed
+FROM r GROUP BY e.id
+"""
+
+DIRECTOR_COUNT_ANOMALIES_SQL = """
+WITH f AS (SELECT DISTINCT movie_id, crew FROM credits WHERE crew IS NOT NULL),
+     d AS (SELECT movie_id,
+                  len(list_filter(from_json(crew, '[{"job": "VARCHAR"}]'), lambda x: x.job = 'Director')) AS directors
+           FROM f)
+SELECT movie_id, CAST(directors AS INTEGER) AS directors FROM d WHERE directors = 0 OR directors >= 2
+"""

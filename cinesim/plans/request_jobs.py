@@ -108,3 +108,32 @@ def recommended_item_impressions(spark: SparkSession, base_dir: str) -> DataFram
         F.count(F.lit(1)).cast("long").alias("impressions"),
         F.count_if(F.col("rank") == 1).cast("long").alias("requests_at_rank1"),
     )
+
+
+# Reference SQL (DuckDB) for the request-log jobs whose result plain SQL states exactly.
+
+_ITEM_TITLES = """
+SELECT DISTINCT m.title FROM movies m JOIN credits c ON m.title = c.title
+WHERE m.genres IS NOT NULL AND m.id IS NOT NULL AND m.keywords IS NOT NULL AND m.overview IS NOT NULL
+  AND c."cast" IS NOT NULL AND c.crew IS NOT NULL
+"""
+
+TITLE_REQUEST_COUNTS_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, session_id, title FROM title_requests)
+SELECT r.title, count(*) AS requests, count(DISTINCT r.session_id) AS sessions,
+       bool_or(i.title IS NOT NULL) AS resolved
+FROM r LEFT JOIN ({_ITEM_TITLES}) i ON i.title = r.title
+WHERE r.title IS NOT NULL GROUP BY r.title
+"""
+
+REQUESTED_TITLE_SEEDS_SQL = """
+WITH items AS (
+  SELECT row_number() OVER (ORDER BY m.id, c.movie_id) - 1 AS pos, m.id, m.title
+  FROM movies m JOIN credits c ON m.title = c.title
+  WHERE m.genres IS NOT NULL AND m.id IS NOT NULL AND m.keywords IS NOT NULL AND m.overview IS NOT NULL
+    AND c."cast" IS NOT NULL AND c.crew IS NOT NULL),
+first AS (SELECT title, min(pos) AS pos FROM items GROUP BY title)
+SELECT t.title, f.pos, i.id
+FROM (SELECT DISTINCT title FROM title_requests WHERE title IS NOT NULL) t
+LEFT JOIN first f ON f.title = t.title LEFT JOIN items i ON i.pos = f.pos
+"""
