@@ -122,8 +122,14 @@ def validate_nested_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_item_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The item table: ``pos, id, title, tags`` (stemmed tag documents)."""
-    return CatalogBuild.from_exports(spark, base_dir).items.select("pos", "id", "title", "tags")
+    """The item table: ``pos, id, title, tags`` (stemmed tag documents).
+
+    The build also writes its join report (nulls and repeated rows of the
+    joined exports) and stops on undecodable nested cells.
+    """
+    build = CatalogBuild.from_exports(spark, base_dir)
+    build.join_report
+    return build.items.select("pos", "id", "title", "tags")
 
 
 def unstemmed_tags(spark: SparkSession, base_dir: str) -> DataFrame:

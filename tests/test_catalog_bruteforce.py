@@ -227,3 +227,12 @@ def test_recommendation_reports(spark, base, model):
     by_id = rows_of(recommend_jobs.recommend_by_id(spark, base))
     seed = next((i for i, r in enumerate(model.rows) if r["id"] == recommend_jobs.DEFAULT_FILM_ID), None)
     assert [r["pos"] for r in sorted(by_id, key=lambda r: r["rank"])] == ([] if seed is None else full[seed])
+
+
+def test_build_join_report(spark, base, model):
+    build = CatalogBuild.from_exports(spark, base)
+    report = {r["measure"]: r["value"] for r in build.join_report.collect()}
+    joined = joined_rows(model.movies, model.credits)
+    cleaned = [tuple(r[c] for c in SEVEN) for r in joined if all(r[c] is not None for c in SEVEN)]
+    assert report == {**{f"nulls:{c}": sum(r[c] is None for r in joined) for c in SEVEN},
+                      "repeated_rows": len(cleaned) - len(set(cleaned))}
