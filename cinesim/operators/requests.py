@@ -21,8 +21,14 @@ REQUEST_COLUMNS = ["request_id", "session_id", "requested_at", "received_at", "t
 
 
 def dedupe(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id`` (rows sharing one are identical copies)."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per ``request_id``.
+
+    Rows sharing a ``request_id`` are identical copies (a retry logged twice),
+    so whole-row ``distinct`` removes exactly the repeats.  It plans as a hash
+    aggregation whose map side already collapses copies; keeping one row per
+    key with ``first()`` would instead need a sort-based aggregation.
+    """
+    return requests.distinct()
 
 
 def fold_title(c):
@@ -80,20 +86,44 @@ def hourly_top_titles(requests: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def session_bursts(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Bursts of each session's requests separated by ``gap_minutes`` or more of quiet."""
+SESSION_CHUNK_MINUTES = 60
+
+
+def session_bursts(requests: DataFrame, gap_minutes: int = 30, chunk_minutes: int = SESSION_CHUNK_MINUTES) -> DataFrame:
+    """Bursts of each session's requests separated by ``gap_minutes`` or more of quiet.
+
+    A session is cut into chunks of ``chunk_minutes`` of event time, so even a
+    session holding a large share of the log is spread over many tasks.
+    Bursts are found within each chunk, then bursts of consecutive chunks are
+    stitched when the quiet between them is shorter than the gap; the
+    stitching window runs over bursts, not requests.
+    """
     gap = gap_minutes * 60 * 1_000_000
-    w = Window.partitionBy("session_id").orderBy("requested_at", "request_id")
-    t = F.unix_micros("requested_at")
-    flagged = requests.withColumn(
-        "_new", F.when((t - F.lag(t).over(w)) < gap, F.lit(0)).otherwise(F.lit(1))
-    ).withColumn("_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return flagged.groupBy("session_id", "_burst").agg(
-        F.min("requested_at").alias("burst_start"),
-        F.timestamp_micros(F.max(t) + F.lit(gap)).alias("burst_end"),
+    chunk = chunk_minutes * 60 * 1_000_000
+    rows = requests.select(
+        "session_id", "request_id", "title", F.unix_micros("requested_at").alias("t")
+    ).withColumn("_chunk", F.floor(F.col("t") / F.lit(chunk)))
+    w1 = Window.partitionBy("session_id", "_chunk").orderBy("t", "request_id")
+    local = rows.withColumn(
+        "_lb",
+        F.sum(F.when((F.col("t") - F.lag("t").over(w1)) < gap, F.lit(0)).otherwise(F.lit(1))).over(
+            w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    spans = local.groupBy("session_id", "_chunk", "_lb").agg(F.min("t").alias("_s"), F.max("t").alias("_e"))
+    w2 = Window.partitionBy("session_id").orderBy("_s")
+    stitched = spans.withColumn(
+        "_gb",
+        F.sum(F.when((F.col("_s") - F.lag("_e").over(w2)) < gap, F.lit(0)).otherwise(F.lit(1))).over(
+            w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    ).select("session_id", "_chunk", "_lb", "_gb")
+    return local.join(stitched, ["session_id", "_chunk", "_lb"]).groupBy("session_id", "_gb").agg(
+        F.timestamp_micros(F.min("t")).alias("burst_start"),
+        F.timestamp_micros(F.max("t") + F.lit(gap)).alias("burst_end"),
         F.count(F.lit(1)).cast("long").alias("requests"),
         F.count_distinct("title").cast("long").alias("titles"),
-    ).drop("_burst")
+    ).drop("_gb")
 
 
 def late_requests(requests: DataFrame, max_lag_minutes: int = 120) -> DataFrame:

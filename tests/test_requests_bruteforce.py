@@ -161,3 +161,33 @@ def test_approximate_counts(spark, case):
     hh = {r["title"]: r["requests"] for r in request_jobs.approx_heavy_hitter_titles(spark, base).collect()}
     assert {t for t, c in counts.items() if c >= 0.01 * n} <= hh.keys()
     assert all(counts[t] >= 0.005 * n and abs(hh[t] - counts[t]) <= 0.005 * n for t in hh)
+
+
+def test_session_bursts_across_chunk_edges(spark):
+    from datetime import datetime
+
+    from cinesim.operators.requests import session_bursts
+
+    # Made-up lookups: gaps around hour edges, an exact 30-minute gap, and a chain over three hours.
+    t = datetime(2026, 3, 1, 0, 0, 0)
+    rows = [
+        (1, 1, t.replace(hour=0, minute=50), "a"), (2, 1, t.replace(hour=1, minute=10), "b"),
+        (3, 1, t.replace(hour=1, minute=40), "a"), (4, 1, t.replace(hour=2, minute=39), "c"),
+        (5, 1, t.replace(hour=3, minute=9, second=0, microsecond=1), None), (6, 2, t.replace(hour=5), "x"),
+        (7, 2, t.replace(hour=5), "x"),
+        (8, 3, t.replace(hour=5, minute=55), "p"), (9, 3, t.replace(hour=6, minute=10), "q"),
+        (10, 3, t.replace(hour=6, minute=35), "p"), (11, 3, t.replace(hour=6, minute=59), "r"),
+        (12, 3, t.replace(hour=7, minute=20), "s"),
+    ]
+    df = spark.createDataFrame(rows, "request_id bigint, session_id bigint, requested_at timestamp, title string")
+    got = sorted((r["session_id"], r["burst_start"], r["burst_end"], r["requests"], r["titles"]) for r in session_bursts(df, 30, 60).collect())
+    m30 = timedelta(minutes=30)
+    h = t.replace
+    assert got == [
+        (1, h(hour=0, minute=50), h(hour=1, minute=10) + m30, 2, 2),
+        (1, h(hour=1, minute=40), h(hour=1, minute=40) + m30, 1, 1),
+        (1, h(hour=2, minute=39), h(hour=2, minute=39) + m30, 1, 1),
+        (1, h(hour=3, minute=9, microsecond=1), h(hour=3, minute=9, microsecond=1) + m30, 1, 0),
+        (2, h(hour=5), h(hour=5) + m30, 2, 1),
+        (3, h(hour=5, minute=55), h(hour=7, minute=20) + m30, 5, 4),
+    ]
