@@ -37,11 +37,6 @@ def fold_title(c):
     return F.lower(F.regexp_replace(c, f"^{ws}|{ws}$", ""))
 
 
-def resolve(requests: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``seed_pos``: the position a title lookup picks, null when the title names no item."""
-    return requests.join(lookup.select("title", F.col("pos").alias("seed_pos")), "title", "left")
-
-
 def unresolved(requests: DataFrame, item_titles: DataFrame) -> DataFrame:
     """Requests whose title is null or carried by no item, with a case/space-folded near-match flag."""
     titles = item_titles.select("title").distinct()

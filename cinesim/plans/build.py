@@ -230,11 +230,6 @@ def tag_documents(
     )
 
 
-def seven_column_rows(movies: DataFrame, credits: DataFrame) -> DataFrame:
-    """The joined rows projected to the seven tag columns, repeats included, before cleaning."""
-    return catalog.natural_join_rows(movies, credits).select(*catalog.TAG_INPUT_COLUMNS)
-
-
 def unstemmed_items(build: CatalogBuild) -> DataFrame:
     """``pos, id, title, tags`` with the lower-cased tag document before stemming."""
     docs = build.documents.drop("tags")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesim.operators import catalog, extract
-from cinesim.plans.build import CatalogBuild, seven_column_rows, unstemmed_items
+from cinesim.plans.build import CatalogBuild, unstemmed_items
 from cinesim.sources import store
 from cinesim.sources.tables import read_credits, read_movies
 
@@ -161,12 +161,8 @@ def items_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def seven_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return seven_column_rows(read_movies(spark, base_dir), read_credits(spark, base_dir))
-
-
-# Reference SQL (DuckDB) for the jobs above whose result plain SQL states exactly; tables are
-# registered as views under their names.
+# DuckDB SQL stating the results of the jobs above that plain SQL can state exactly; the
+# tables are registered as views under their names.
 
 JOINED_ROWS_SQL = """
 SELECT m.id, c.movie_id, m.title, m.overview, m.genres, m.keywords, c."cast", c.crew

@@ -110,7 +110,7 @@ def recommended_item_impressions(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) for the request-log jobs whose result plain SQL states exactly.
+# DuckDB SQL stating the results of the request-log jobs that plain SQL can state exactly.
 
 _ITEM_TITLES = """
 SELECT DISTINCT m.title FROM movies m JOIN credits c ON m.title = c.title

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinesim.operators import catalog, tags, vectors
 from cinesim.plans.build import CatalogBuild
@@ -54,12 +53,3 @@ def stem_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """``token, stem`` for every distinct white-space token of the unstemmed tag documents."""
     joined = catalog.cleaned_join(read_movies(spark, base_dir), read_credits(spark, base_dir))
     return tags.distinct_token_stems(tags.with_unstemmed_tags(joined))
-
-
-def count_vector_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``pos, counts``: each item's term counts as a map from term id, empty items included."""
-    b = CatalogBuild.from_exports(spark, base_dir)
-    per_item = b.postings.groupBy("pos").agg(F.map_from_entries(F.collect_list(F.struct("term_id", "n"))).alias("counts"))
-    return b.items.select("pos").join(per_item, "pos", "left").select(
-        "pos", F.coalesce("counts", F.create_map().cast("map<int,bigint>")).alias("counts")
-    )

@@ -38,7 +38,3 @@ def write_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFr
     """
     df.write.mode("errorifexists").option("compression", compression).parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -10,7 +10,7 @@ import pytest
 
 from cinesim.plans import catalog_jobs, recommend_jobs, similarity_jobs, vector_jobs
 from cinesim.plans.build import CatalogBuild
-from tests.bruteforce import SEVEN, TERM_RE, Model, joined_rows, load
+from tests.bruteforce import SEVEN, TERM_RE, Model, joined_rows
 from tests.conftest import data_dir
 
 SCALE = "odd"

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Jobs against SQL stating the same results, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def _duck(base: str, sql: str):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, scale, name, job, sql):
+def test_job_matches_duckdb_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     cols, want = _duck(base, sql)
     got = job(spark, base).select(*cols).collect()

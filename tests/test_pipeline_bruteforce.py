@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cinesim.plans.build import CatalogBuild, unstemmed_items
 from cinesim.plans import recommend_jobs, similarity_jobs
