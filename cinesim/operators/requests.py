@@ -229,3 +229,29 @@ def heavy_hitters(requests: DataFrame, share: float = 0.01, counters: int = MG_C
         return requests.sparkSession.createDataFrame([], "title string, requests bigint")
     exact = titled.where(F.col("title").isin(candidates)).groupBy("title").agg(F.count(F.lit(1)).alias("requests"))
     return exact.where(F.col("requests") >= F.lit(share * n)).select("title", F.col("requests").cast("long"))
+
+
+def resolution_by_client(requests: DataFrame, item_titles: DataFrame) -> DataFrame:
+    """Per client: lookups, how many resolve exactly, carry no title, or miss only by case or surrounding spaces.
+
+    Near misses point at clients that need title normalisation before lookup.
+    Title sets are joined once per distinct title, and the per-client sums
+    are partial aggregations.
+    """
+    titles = item_titles.select("title").distinct()
+    folded = titles.select(fold_title(F.col("title")).alias("_fold")).distinct().withColumn("_near", F.lit(True))
+    per_title = (
+        requests.groupBy("client", "title").agg(F.count(F.lit(1)).alias("n"))
+        .join(titles.withColumn("_known", F.lit(True)), "title", "left")
+        .withColumn("_fold", fold_title(F.col("title")))
+        .join(folded, "_fold", "left")
+    )
+    known = F.col("_known").isNotNull()
+    return per_title.groupBy("client").agg(
+        F.sum("n").cast("long").alias("requests"),
+        F.sum(F.when(known, F.col("n")).otherwise(0)).cast("long").alias("resolved"),
+        F.sum(F.when(F.col("title").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_titles"),
+        F.sum(F.when(~known & F.col("title").isNotNull() & F.col("_near").isNotNull(), F.col("n")).otherwise(0))
+        .cast("long")
+        .alias("near_misses"),
+    ).withColumn("resolved_share", F.col("resolved") / F.col("requests"))

@@ -63,6 +63,12 @@ def approx_heavy_hitter_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.heavy_hitters(read_title_requests(spark, base_dir))
 
 
+def client_resolution_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client type: distinct lookups, exact resolutions, null titles and case/space near misses."""
+    items = CatalogBuild.from_exports(spark, base_dir).items
+    return requests.resolution_by_client(_log(spark, base_dir), items)
+
+
 def answers_by_title(build: CatalogBuild) -> DataFrame:
     """``title, rank, pos, id, shown_title, score``: the rows the page shows for each item title.
 

@@ -10,6 +10,7 @@ other and a rerun after a failure starts clean.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,19 @@ PRODUCT_FOLDER = "cinesim"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset, a single-machine session (``local`` master) gets a
+    scratch folder of its own, set as its checkpoint folder so later runs
+    reuse it; any other session must name shared storage, so it raises.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinesim-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

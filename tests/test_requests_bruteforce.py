@@ -191,3 +191,22 @@ def test_session_bursts_across_chunk_edges(spark):
         (2, h(hour=5), h(hour=5) + m30, 2, 1),
         (3, h(hour=5, minute=55), h(hour=7, minute=20) + m30, 5, 4),
     ]
+
+
+def test_client_resolution_rates(spark, case):
+    base, model, log, _ = case
+    titles = {r["title"] for r in model.rows}
+    folded = {t.strip().lower() for t in titles}
+    want = {}
+    for r in log:
+        c = want.setdefault(r["client"], [0, 0, 0, 0])
+        c[0] += 1
+        if r["title"] is None:
+            c[2] += 1
+        elif r["title"] in titles:
+            c[1] += 1
+        elif r["title"].strip().lower() in folded:
+            c[3] += 1
+    got = {r["client"]: [r["requests"], r["resolved"], r["null_titles"], r["near_misses"]]
+           for r in request_jobs.client_resolution_rates(spark, base).collect()}
+    assert got == want
