@@ -114,6 +114,36 @@ def null_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def joined_null_counts(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """``column_name, nulls`` of the seven tag columns over the title join, without forming it.
+
+    Each side is summarised per title (rows, and nulls per column); a joined
+    row pairs one row of each side with the same title (null matching null),
+    so a column's nulls are the sum over titles of its side's nulls times the
+    other side's rows.  Only short keys are shuffled.
+    """
+    m = movies.groupBy("title").agg(
+        F.count(F.lit(1)).alias("m_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"m_{c}") for c in ("id", "overview", "genres", "keywords")],
+    )
+    c = credits.groupBy("title").agg(
+        F.count(F.lit(1)).alias("c_rows"),
+        *[F.count_if(F.col(x).isNull()).alias(f"c_{x}") for x in ("cast", "crew")],
+    )
+    j = m.alias("m").join(c.alias("c"), F.col("m.title").eqNullSafe(F.col("c.title")))
+    per_column = {
+        "genres": F.col("m_genres") * F.col("c_rows"),
+        "id": F.col("m_id") * F.col("c_rows"),
+        "keywords": F.col("m_keywords") * F.col("c_rows"),
+        "title": F.when(F.col("m.title").isNull(), F.col("m_rows") * F.col("c_rows")).otherwise(0),
+        "overview": F.col("m_overview") * F.col("c_rows"),
+        "cast": F.col("c_cast") * F.col("m_rows"),
+        "crew": F.col("c_crew") * F.col("m_rows"),
+    }
+    wide = j.agg(*[F.coalesce(F.sum(per_column[k]), F.lit(0)).cast("long").alias(k) for k in TAG_INPUT_COLUMNS])
+    return wide.unpivot([], TAG_INPUT_COLUMNS, "column_name", "nulls")
+
+
 def duplicate_count(df: DataFrame, cols: Sequence[str], copies: str | None = None) -> DataFrame:
     """Rows that repeat an earlier row (three equal rows count two); removes nothing.
 

@@ -111,13 +111,11 @@ class CatalogBuild:
     def join_report(self) -> DataFrame:
         """``measure, value``: nulls per tag column of the joined rows before cleaning, and repeated rows after.
 
-        Both come from the distinct joined rows with their copy counts, in one
-        aggregation each; the report is written beside the item table.
+        Null counts come from per-title summaries of each export; repeated rows
+        from the distinct joined rows with their copy counts.  The report is
+        written beside the item table.
         """
-        rows = catalog.natural_join(self.movies, self.credits)
-        nulls = rows.agg(
-            *[F.sum(F.when(F.col(c).isNull(), F.col("copies")).otherwise(0)).alias(c) for c in catalog.TAG_INPUT_COLUMNS]
-        ).first()
+        nulls = {r["column_name"]: r["nulls"] for r in catalog.joined_null_counts(self.movies, self.credits).collect()}
         cleaned = self.documents.groupBy(*catalog.TAG_INPUT_COLUMNS).agg(F.sum("copies").alias("copies"))
         repeated = cleaned.agg(F.sum("copies") - F.count(F.lit(1))).first()[0] or 0
         report = [(f"nulls:{c}", int(nulls[c] or 0)) for c in catalog.TAG_INPUT_COLUMNS] + [("repeated_rows", int(repeated))]

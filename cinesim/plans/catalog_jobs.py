@@ -33,12 +33,7 @@ def drop_null_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls per column of the joined seven-column table, before cleaning."""
-    rows = catalog.natural_join(read_movies(spark, base_dir), read_credits(spark, base_dir))
-    weighted = [F.sum(F.when(F.col(c).isNull(), F.col("copies")).otherwise(0)).alias(c) for c in catalog.TAG_INPUT_COLUMNS]
-    wide = rows.agg(*weighted)
-    return wide.unpivot([], catalog.TAG_INPUT_COLUMNS, "column_name", "nulls").select(
-        "column_name", F.col("nulls").cast("long").alias("nulls")
-    )
+    return catalog.joined_null_counts(read_movies(spark, base_dir), read_credits(spark, base_dir))
 
 
 def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
