@@ -369,3 +369,35 @@ def tiled_candidates_between(
     left = keyed(rows, "rows")
     right = keyed(cols, "cols")
     return left.groupBy("ti", "tj").cogroup(right.groupBy("ti", "tj")).applyInPandas(run, PAIR_SCHEMA)
+
+
+BIN_SCHEMA = T.StructType(
+    [T.StructField("bin", T.IntegerType()), T.StructField("pairs", T.LongType()), T.StructField("top", T.DoubleType())]
+)
+
+
+def tiled_score_bins(postings: DataFrame, n_items: int, bins: int = 1 << 16, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``bin, pairs, top`` over ordered pairs of distinct items with a positive score.
+
+    Bin ``b`` holds scores in ``[b / bins, (b + 1) / bins)`` (a score of 1 goes
+    to the last bin); ``top`` is the largest score in it.  Each tile reduces its
+    block of scores to at most ``bins`` rows, so no pair rows are materialised;
+    zero pairs are the remainder of ``N * (N - 1)``.
+    """
+
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        ti, tj, _, _, s = _tile_scores(key, left, right, block, n_items)
+        if ti == tj:
+            np.fill_diagonal(s, 0.0)
+        v = s[s > 0]
+        weight = 1 if ti == tj else 2
+        b = np.minimum((v * bins).astype(np.int64), bins - 1)
+        counts = np.bincount(b, minlength=bins)
+        top = np.full(bins, -1.0)
+        np.maximum.at(top, b, v)
+        keep = np.nonzero(counts)[0]
+        return pd.DataFrame({"bin": keep.astype(np.int32), "pairs": (weight * counts[keep]).astype(np.int64), "top": top[keep]})
+
+    left, right = _tile_inputs(postings, n_items, block)
+    per_tile = left.groupBy("ti", "tj").cogroup(right.groupBy("ti", "tj")).applyInPandas(run, BIN_SCHEMA)
+    return per_tile.groupBy("bin").agg(F.sum("pairs").cast("long").alias("pairs"), F.max("top").alias("top"))
