@@ -21,14 +21,13 @@ REQUEST_COLUMNS = ["request_id", "session_id", "requested_at", "received_at", "t
 
 
 def dedupe(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``.
+    """One row per ``request_id`` (rows sharing one are copies of a retried request).
 
-    Rows sharing a ``request_id`` are identical copies (a retry logged twice),
-    so whole-row ``distinct`` removes exactly the repeats.  It plans as a hash
-    aggregation whose map side already collapses copies; keeping one row per
-    key with ``first()`` would instead need a sort-based aggregation.
+    Keyed on the id alone, so it plans as an aggregation on one long key with
+    a map-side partial step; measured faster than a whole-row ``distinct``,
+    which hashes every string and timestamp column.
     """
-    return requests.distinct()
+    return requests.dropDuplicates(["request_id"])
 
 
 def fold_title(c):
