@@ -67,9 +67,12 @@ def counts_by_title(requests: DataFrame, item_titles: DataFrame) -> DataFrame:
 
 def hourly_top_titles(requests: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most requested titles of each UTC hour (count descending, then title)."""
+    hour = 3600 * 1_000_000
+    # Epoch arithmetic aligns hours to UTC whatever the session time zone.
+    start = F.timestamp_micros(F.floor(F.unix_micros("requested_at") / F.lit(hour)) * F.lit(hour))
     per = (
         requests.where(F.col("title").isNotNull())
-        .groupBy(F.date_trunc("hour", "requested_at").alias("hour_start"), "title")
+        .groupBy(start.alias("hour_start"), "title")
         .agg(F.count(F.lit(1)).cast("long").alias("requests"))
     )
     w = Window.partitionBy("hour_start").orderBy(F.desc("requests"), F.asc("title"))
