@@ -1,15 +1,15 @@
-"""Connected components of an item graph.
-
-Minimum-label propagation with pointer jumping: every node starts with its
-own position as label; each round a node takes the smallest label among
-itself and its neighbours, then the label of its label.  Labels only
-decrease and always name a node of the same component, so at the fixed
-point every node carries the smallest position of its component.  Pointer
-jumping makes the number of rounds grow with the logarithm of the
-component diameter rather than with the diameter itself.
-
-Every round's labels are written to the work folder and read back, which cuts
-the lineage: a lost executor recomputes at most one round.
+"""Connected components of a graph of numbered nodes.
+
+Alternating large-star and small-star steps (Kiveris and others, 2014).  A
+large-star step links every node's larger neighbours to the smallest node that
+it knows; a small-star step does so for its smaller neighbours and itself.
+Both keep the components, and repeated they turn each component into a star
+around its smallest node, in a number of rounds that grows with the square of
+the logarithm of the number of nodes even for long paths.
+
+The only joins are of edges to one row per node, so a node with very many edges
+can be split among tasks.  Every round's edges are written to the work folder
+and read back, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -17,46 +17,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from cinesim.sources.store import write_table
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m"))
+    return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Edges run from the larger node ``u`` to the smaller ``v``, as the large-star step leaves them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    lower = edges.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return lower.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def component_roots(edges: DataFrame, work_dir: str) -> DataFrame:
+    """``node, root`` for every node that has an edge to another and isn't the smallest of its component.
+
+    ``edges`` has two columns of node numbers; direction, repeats, loops and nulls don't matter.
+    """
+    a, b = edges.columns
+    linked = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    current, before, turn = write_table(linked, f"{work_dir}/edges-0"), None, 0
+    while True:
+        seen = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if tuple(seen) == before or seen[0] == 0:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        before, turn = tuple(seen), turn + 1
+        current = write_table(_small_star(_large_star(current)), f"{work_dir}/edges-{turn}")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """``pos, component, size`` for every node; ``component`` is the smallest position in it.
 
     ``nodes`` has a ``pos`` column; ``edges`` has ``src, dst`` (either direction).
     """
-    spark = nodes.sparkSession
-    # Written whole: projecting the output of a grouped pandas function can prune its inputs.
-    edges.write.parquet(f"{work_dir}/edge_list")
-    listed = spark.read.parquet(f"{work_dir}/edge_list")
-    both = listed.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        listed.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).where(F.col("a") != F.col("b"))
-    both.write.parquet(f"{work_dir}/edges")
-    links = spark.read.parquet(f"{work_dir}/edges")
-    nodes.select(F.col("pos").alias("v"), F.col("pos").alias("label")).write.parquet(f"{work_dir}/labels-0")
-    labels = spark.read.parquet(f"{work_dir}/labels-0")
-    for rnd in range(1, max_rounds + 1):
-        offered = (
-            links.join(labels.select(F.col("v").alias("a"), F.col("label").alias("la")), "a")
-            .groupBy(F.col("b").alias("v"))
-            .agg(F.min("la").alias("offer"))
-        )
-        hooked = labels.join(offered, "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
-        )
-        parent = hooked.select(F.col("v").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "v", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
-        )
-        path = f"{work_dir}/labels-{rnd}"
-        jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old").write.parquet(path)
-        labels = spark.read.parquet(path)
-        if labels.where("changed").limit(1).count() == 0:
-            break
-        labels = labels.drop("changed")
-    labels = labels.select("v", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("pos"), F.col("label").alias("component"), F.col("size").cast("long")
-    )
+    roots = component_roots(edges.select("src", "dst"), work_dir)
+    labels = nodes.select("pos").join(roots.withColumnRenamed("node", "pos"), "pos", "left").select("pos", F.coalesce("root", "pos").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    return labels.join(sizes, "component").select("pos", "component", "size")
