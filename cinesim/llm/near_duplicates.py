@@ -30,7 +30,8 @@ from cinesim.sources.store import new_run_dir, write_table
 
 WORDS = 4
 PERCENT = 85
-RANGES = 64
+#: Texts that meet one text are verified in parts of so many.
+PART_TEXTS = 256
 #: N-grams are counted in so many slots; only the order of rare and frequent ones depends on it.
 SLOTS = 1 << 16
 #: A filter of so many bits spares the texts without a pair a second shuffle.
@@ -85,16 +86,21 @@ def _filters(percent: int, a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (most >= least_overlap(n, m, percent))
 
 
-@F.pandas_udf(IntegerType())
-def suffix_bound(a: pd.Series, b: pd.Series) -> pd.Series:
-    """The most common n-grams that two sets can have, given how many of each lie in every hash range."""
-    return pd.Series([int(np.minimum(np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)).sum()) for x, y in zip(a, b, strict=True)], dtype="int32")
+def range_counts(ids: np.ndarray) -> bytes:
+    """How many n-grams lie in each hash range; there are about half as many ranges, a power of two, as n-grams."""
+    ranges = 1 << max(3, int(len(ids)).bit_length() - 1)
+    return np.minimum(255, np.bincount(ids & (ranges - 1), minlength=ranges)).astype(np.uint8).tobytes()
+
+
+def most_common(a: bytes, b: bytes) -> int:
+    """The most common n-grams that two sets can have, given their range counts."""
+    few, many = sorted((np.frombuffer(a, np.uint8).astype(np.int32), np.frombuffer(b, np.uint8).astype(np.int32)), key=len)
+    return int(np.minimum(few, many.reshape(-1, len(few)).sum(axis=0)).sum())
 
 
 @F.pandas_udf(IntegerType())
-def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    """The number of common n-grams of two sorted sets."""
-    return pd.Series([len(np.intersect1d(np.frombuffer(x, np.int64), np.frombuffer(y, np.int64), assume_unique=True)) for x, y in zip(a, b, strict=True)], dtype="int32")
+def suffix_bound(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([most_common(x, y) for x, y in zip(a, b, strict=True)], dtype="int32")
 
 
 class NgramJoin:
@@ -105,11 +111,11 @@ class NgramJoin:
         spark = documents.sparkSession
         self.levels = spark.sparkContext.broadcast(frequency_levels(self.documents, words))
         self.sets = write_table(self._described(), f"{work_dir}/sets")
-        # The set of a text is known by its key; texts with equal sets have the same prefix and ranges.
-        self.classes = write_table(
-            self.sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("ranges").alias("ranges")),
-            f"{work_dir}/classes",
-        )
+
+    def _classes(self, *columns: str) -> DataFrame:
+        """Texts with equal sets as one row: the key of the set, their smallest id, and columns that are equal among them."""
+        same = [F.first(c).alias(c) for c in columns]
+        return self.sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), *same)
 
     def _described(self) -> DataFrame:
         levels, words, percent = self.levels, self.words, self.percent
@@ -120,8 +126,7 @@ class NgramJoin:
                 for text in rows.text:
                     ids = rare_first(ngram_set(text, words), levels.value)
                     n = len(ids)
-                    ranges = np.bincount(ids & (RANGES - 1), minlength=RANGES).astype(np.int32)
-                    found.append((n, key_of(ids), ids[: n - -(-percent * n // 100) + 1], ranges.tobytes()))
+                    found.append((n, key_of(ids), ids[: n - -(-percent * n // 100) + 1], range_counts(ids)))
                 yield pd.DataFrame(found, columns=["n", "key", "prefix", "ranges"]).assign(doc_id=rows.doc_id.to_numpy())[["doc_id", "n", "key", "prefix", "ranges"]]
 
         return self.documents.mapInPandas(describe, "doc_id long, n int, key long, prefix array<long>, ranges binary")
@@ -131,26 +136,45 @@ class NgramJoin:
 
         In a group of near copies that is one with few changes, so it is linked with most of them.
         """
-        rows = self.classes.select(F.struct("n", "key").alias("t"), F.posexplode("prefix").alias("place", "ngram"))
-        rows = rows.select("ngram", F.struct("t.n", "t.key", "place").alias("t"), F.floor(F.log("t.n") / F.log(F.lit(100 / self.percent))).cast("int").alias("length_class"))
-        same, near = Window.partitionBy("ngram"), Window.partitionBy("ngram", "length_class").orderBy("t.place", "t")
-        return rows.withColumn("texts", F.count(F.lit(1)).over(same)).where("texts > 1").withColumn("first", F.first("t").over(near)).drop("texts", "length_class")
+        rows = self._classes("n", "prefix").select("key", "n", F.posexplode("prefix").alias("place", "ngram"))
+        packed = rows.select("ngram", "key", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("place")).alias("n_place"))
+        met = packed.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("ngram"))).where("texts > 1")
+        text = F.struct(F.shiftright("n_place", 32).cast("int").alias("n"), "key", F.col("n_place").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("place"))
+        met = met.select("ngram", text.alias("t")).withColumn("length_class", F.floor(F.log("t.n") / F.log(F.lit(100 / self.percent))).cast("int"))
+        near = Window.partitionBy("ngram", "length_class").orderBy("t.place", "t")
+        return met.withColumn("first", F.first("t").over(near)).drop("length_class")
 
     def _verified(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs (a, b) of set keys that are linked."""
-        ranges = lambda c: self.classes.select(F.col("key").alias(c), F.struct("n", "ranges", "doc_id").alias(f"of_{c}"))
-        close = pairs.join(ranges("a"), "a").join(ranges("b"), "b").withColumn("needed", least_overlap(F.col("of_a.n"), F.col("of_b.n"), self.percent))
+        """The pairs (a, b) of set keys that are linked.
+
+        The whole sets of all ``b`` that meet one ``a`` come together with the set of
+        ``a``, in parts of bounded size, and a task holds one ``a`` at a time.
+        """
+        of = lambda c: self._classes("n", "ranges").select(F.col("key").alias(c), F.struct("n", "ranges", "doc_id").alias(f"of_{c}"))
+        close = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("needed", least_overlap(F.col("of_a.n"), F.col("of_b.n"), self.percent))
         close = close.where(suffix_bound("of_a.ranges", "of_b.ranges") >= F.col("needed"))
-        close = write_table(close.select("a", "b", "needed", F.col("of_a.doc_id").alias("doc_a"), F.col("of_b.doc_id").alias("doc_b")), f"{self.work_dir}/{name}-pairs")
-        texts = close.select(F.explode(F.array(F.struct(F.col("a").alias("key"), F.col("doc_a").alias("doc_id")), F.struct(F.col("b").alias("key"), F.col("doc_b").alias("doc_id")))).alias("t"))
-        texts = texts.select("t.*").distinct()
-        full = write_table(self._full_sets(texts), f"{self.work_dir}/{name}-sets")
-        sets = lambda c: full.select(F.col("key").alias(c), F.col("ids").alias(f"ids_{c}"))
-        both = close.join(sets("a"), "a").join(sets("b"), "b")
-        return write_table(both.where(overlap("ids_a", "ids_b") >= F.col("needed")).select("a", "b"), f"{self.work_dir}/{name}-links")
+        part = F.floor((F.row_number().over(Window.partitionBy("a").orderBy("b")) - 1) / PART_TEXTS)
+        close = close.select("a", "b", "needed", F.col("of_a.doc_id").alias("doc_a"), F.col("of_b.doc_id").alias("doc_b")).withColumn("part", part.cast("int"))
+        close = write_table(close, f"{self.work_dir}/{name}-pairs")
+        heads = close.select("a", "part", F.col("a").alias("key"), F.col("doc_a").alias("doc_id"), F.lit(0).cast("long").alias("needed")).distinct()
+        texts = heads.unionByName(close.select("a", "part", F.col("b").alias("key"), F.col("doc_b").alias("doc_id"), "needed"))
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            head, own = None, np.empty(0, np.int64)
+            for rows in batches:
+                links = []
+                for a, key, needed, ids in zip(rows.a, rows.key, rows.needed, rows.ids, strict=True):
+                    if needed == 0:
+                        head, own = a, np.frombuffer(ids, np.int64)
+                    elif a == head and len(np.intersect1d(own, np.frombuffer(ids, np.int64), assume_unique=True)) >= needed:
+                        links.append((a, key))
+                yield pd.DataFrame(links, columns=["a", "b"])
+
+        full = self._full_sets(texts).repartition("a", "part").sortWithinPartitions("a", "part", "needed")
+        return write_table(full.mapInPandas(compare, "a long, b long"), f"{self.work_dir}/{name}-links")
 
     def _full_sets(self, texts: DataFrame) -> DataFrame:
-        """The whole sets of ``texts`` (key, doc_id), made again from the documents that a bit filter lets through."""
+        """``texts`` (key, doc_id, ...) with their whole sets, made again from the documents that a bit filter lets through."""
         slot = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(FILTER_BITS))
         words_of = texts.select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits"))
         bits = np.zeros(FILTER_BITS // 32, np.int64)
@@ -167,8 +191,9 @@ class NgramJoin:
                 yield pd.DataFrame({"key": [key_of(i) for i in ids], "ids": [i.tobytes() for i in ids]}).assign(doc_id=rows.doc_id.to_numpy())
 
         made = self.documents.mapInPandas(again, "key long, ids binary, doc_id long")
-        wanted = texts.select(F.col("key").alias("wanted"), F.col("doc_id").alias("chosen"))
-        return made.join(wanted, (F.col("key") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("chosen"))).select("key", "ids").dropDuplicates(["key"])
+        wanted = texts.withColumnsRenamed({"key": "wanted", "doc_id": "chosen"})
+        same = (F.col("key") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("chosen"))
+        return made.join(wanted, same).select("a", "part", "key", "needed", "ids")
 
     def links(self) -> DataFrame:
         """Pairs of set keys that connect all linked texts: every link between two texts is a path of these."""
@@ -188,7 +213,7 @@ class NgramJoin:
     def components(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` for every row of the documents."""
         roots = component_roots(self.links(), f"{self.work_dir}/components")
-        placed = self.classes.select("key", "doc_id").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+        placed = self._classes().join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
         least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
         of_key = placed.join(least, "root").select("key", "component_id")
         rows = self.sets.select("doc_id", "n", F.when(F.col("n") > 0, F.col("key")).alias("key"))
