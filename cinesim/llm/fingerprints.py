@@ -21,11 +21,10 @@ LENGTH = 6
 SELECTED = 2
 ENTRIES = 32
 DIGITS = 8
-_keys = np.random.default_rng(99).integers(1, 2**62, (2, ENTRIES), dtype=np.uint64)
-_ADD, _TIMES = _keys[0], _keys[1] * np.uint64(2) + np.uint64(1)
+#: The hash functions: odd factors, since the k-mers are hashed well already.
+_TIMES = np.random.default_rng(99).integers(1, 2**62, ENTRIES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: So many k-mers are expected below the threshold that prefilters the least ones.
 _EXPECTED = 8 * SELECTED
-_ROWS = 1 << 14
 
 
 def kmer_hashes(text: str) -> np.ndarray:
@@ -39,25 +38,23 @@ def kmer_hashes(text: str) -> np.ndarray:
     for k in range(size):
         found = found * MULTIPLIER + codes[k : k + n]
     found = mixed(found)
-    ordered = np.sort(found)
-    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-    if len(repeated):
-        at = np.flatnonzero(np.isin(found, repeated))
-        by_hash = at[np.argsort(found[at], kind="stable")]
-        starts = np.flatnonzero(np.append(True, np.diff(found[by_hash]) != 0))
-        number = np.arange(len(by_hash)) - np.repeat(starts, np.diff(np.append(starts, len(by_hash))))
-        found[by_hash] = mixed(found[by_hash] + number.astype(np.uint64) * MULTIPLIER)
+    order = np.argsort(found, kind="stable")
+    ordered, place = found[order], np.arange(n)
+    first = np.maximum.accumulate(np.where(np.append(True, ordered[1:] != ordered[:-1]), place, 0))
+    later = np.flatnonzero(place > first)
+    found[order[later]] = mixed(ordered[later] + (place - first)[later].astype(np.uint64) * MULTIPLIER)
     return found
 
 
 def least(found: np.ndarray, below: np.uint64 | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entry, order key and position of every k-mer whose key is below a bound, for all entries at once."""
-    parts = []
-    for at in range(0, len(found), _ROWS):
-        keys = (found[at : at + _ROWS, None] + _ADD) * _TIMES
-        hit = np.flatnonzero(keys.ravel() < below) if below is not None else np.arange(keys.size)
-        parts.append((hit % ENTRIES, keys.ravel()[hit], hit // ENTRIES + at))
-    return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+    """Entry, order key and position of every k-mer whose key is below a bound."""
+    places, keys = [], []
+    for times in _TIMES:
+        key = found * times
+        at = np.flatnonzero(key < below) if below is not None else np.arange(len(found))
+        places.append(at)
+        keys.append(key[at])
+    return np.repeat(np.arange(ENTRIES), [len(at) for at in places]), np.concatenate(keys), np.concatenate(places)
 
 
 def fingerprint_of(text: str | None) -> str:
