@@ -29,7 +29,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from cinesim.llm.texts import read_documents
 
-BUCKET_CHARS = 32_000_000
+BUCKET_CHARS = 8_000_000
 SPACE = "▁"
 #: White space, then other characters; no piece may reach over the end of such a word.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
