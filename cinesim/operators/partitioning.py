@@ -38,7 +38,7 @@ def _less_than(cols: Sequence[str], values: Sequence) -> Column:
 def sample_boundaries(df: DataFrame, cols: Sequence[str], n_buckets: int, seed: int = 17) -> list[tuple]:
     """``n_buckets - 1`` sorted boundary keys taken from a bounded sample of ``df``.
 
-    The sample holds about 64 keys per bucket whatever the table size.  Keys
+    Every key is drawn with the same chance, about 64 per bucket whatever the table size.  Keys
     must be non-null.  Equal boundaries are merged, so fewer buckets may result.
     """
     total = df.count()
@@ -46,7 +46,7 @@ def sample_boundaries(df: DataFrame, cols: Sequence[str], n_buckets: int, seed:
         return []
     want = 64 * n_buckets
     fraction = min(1.0, want / total)
-    rows = df.select(*cols).sample(False, fraction, seed).limit(4 * want).collect()
+    rows = df.select(*cols).sample(False, fraction, seed).collect()
     keys = sorted(tuple(r) for r in rows)
     if not keys:
         return []

@@ -173,25 +173,18 @@ APPROX_RSD = 0.01
 
 
 def approx_distinct_titles(requests: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-null titles per client: HyperLogLog++ estimates, made exact for small clients.
+    """Distinct non-null titles per client, 0 without any: HyperLogLog++ estimates, made exact for small clients.
 
     Clients whose estimate is under twice ``exact_below`` are recounted
     exactly; their distinct (client, title) pairs are few by that bound.
     """
-    titled = requests.where(F.col("title").isNotNull())
-    est = titled.groupBy("client").agg(F.approx_count_distinct("title", rsd).alias("est")).collect()
-    small = [r["client"] for r in est if r["est"] < 2 * exact_below]
-    spark = requests.sparkSession
-    approx = spark.createDataFrame([(r["client"], int(r["est"])) for r in est], "client string, distinct_titles bigint")
-    if not small:
-        return approx
-    exact = (
-        titled.where(F.col("client").isin(small))
-        .groupBy("client")
-        .agg(F.count_distinct("title").cast("long").alias("exact"))
-    )
-    return approx.join(exact, "client", "left").select(
-        "client", F.coalesce("exact", "distinct_titles").alias("distinct_titles")
+    estimated = requests.groupBy("client").agg(F.approx_count_distinct("title", rsd).alias("estimate"))
+    # Clients that are few in titles give few pairs; the join keeps the clients apart without listing them.
+    few = estimated.where(F.col("estimate") < 2 * exact_below).select(F.col("client").alias("_client"))
+    pairs = requests.join(few, F.col("client").eqNullSafe(F.col("_client")))
+    exact = pairs.groupBy("_client").agg(F.count_distinct("title").alias("exact"))
+    return estimated.join(exact, F.col("client").eqNullSafe(F.col("_client")), "left").select(
+        "client", F.coalesce("exact", "estimate").cast("long").alias("distinct_titles")
     )
 
 

@@ -89,21 +89,19 @@ def self_join_scores(postings: DataFrame) -> DataFrame:
 
 def _tile_inputs(postings: DataFrame, n_items: int, block: int):
     n_blocks = max(1, math.ceil(n_items / block))
+    # Each side gets columns of its own; else pruning the result's columns could prune those of a co-group.
+    own = [F.col(c).alias(c) for c in ("pos", "term_id", "n")]
     p = postings.select("pos", "term_id", "n").withColumn("_blk", F.floor(F.col("pos") / F.lit(block)).cast("int"))
     # Each block meets every block at or after it (left) and every block at or before it (right).
     left = p.select(
         F.col("_blk").alias("ti"),
         F.explode(F.sequence(F.col("_blk"), F.lit(n_blocks - 1))).alias("tj"),
-        "pos",
-        "term_id",
-        "n",
+        *own,
     )
     right = p.select(
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("ti"),
         F.col("_blk").alias("tj"),
-        "pos",
-        "term_id",
-        "n",
+        *own,
     )
     return left, right
 

@@ -16,6 +16,7 @@ before the last written table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,8 @@ class CatalogBuild:
     def __init__(
         self,
         spark: SparkSession,
-        movies: DataFrame,
-        credits: DataFrame,
+        movies: DataFrame | None,
+        credits: DataFrame | None,
         stop_terms: DataFrame | None = None,
         run_dir: str | None = None,
         vocabulary_size: int = vectors.DEFAULT_VOCABULARY_SIZE,
@@ -68,9 +69,21 @@ class CatalogBuild:
         """A build over the Parquet exports found in ``base_dir``."""
         return cls(spark, read_movies(spark, base_dir), read_credits(spark, base_dir), read_stop_terms(spark, base_dir), **kw)
 
+    @classmethod
+    def open(cls, spark: SparkSession, run_dir: str, **kw) -> CatalogBuild:
+        """A stored build, from its files alone; tables that it lacks are made from those that it has.
+
+        To finish a build that was interrupted before its ``documents`` were
+        written, pass its ``run_dir`` to ``from_exports`` instead.
+        """
+        return cls(spark, None, None, run_dir=run_dir, **kw)
+
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
+    def _stored(self, name: str, make: Callable[[], DataFrame], compression: str = "snappy") -> DataFrame:
+        return store.stored_table(self.spark, self.path(name), make, compression)
+
     @property
     def stop_terms(self) -> DataFrame:
         if self._stop_terms is None:
@@ -87,9 +100,14 @@ class CatalogBuild:
         document, and flags rows holding a cell that cannot be decoded (those
         get no tags, so a bad cell never raises half-way through a task).
         """
-        joined = catalog.cleaned_join(self.movies, self.credits)
-        docs = tag_documents(joined, self.cast_names, self.director_job)
-        return store.write_table(docs, self.path("documents"))
+
+        def make() -> DataFrame:
+            if self.movies is None or self.credits is None:
+                raise ValueError(f"{self.run_dir} holds no finished documents table, and no exports were given to make it")
+            joined = catalog.cleaned_join(self.movies, self.credits)
+            return tag_documents(joined, self.cast_names, self.director_job)
+
+        return self._stored("documents", make)
 
     def check_nested_cells(self) -> None:
         """Write the undecodable cells feeding the build to a quarantine table and stop if any."""
@@ -128,10 +146,13 @@ class CatalogBuild:
         ``pos`` is dense, ``0 .. N-1``, in ``(id, movie_id)`` order; repeated
         joined rows are identical and take consecutive positions.
         """
-        self.check_nested_cells()
-        numbered = dense_positions(self.documents, ["id", "movie_id"], copies_col="copies")
-        out = numbered.select(F.col("pos").cast("long"), "id", "movie_id", "title", "tags").sortWithinPartitions("pos")
-        return store.write_table(out, self.path("items"))
+
+        def make() -> DataFrame:
+            self.check_nested_cells()
+            numbered = dense_positions(self.documents, ["id", "movie_id"], copies_col="copies")
+            return numbered.select(F.col("pos").cast("long"), "id", "movie_id", "title", "tags").sortWithinPartitions("pos")
+
+        return self._stored("items", make)
 
     @cached_property
     def n_items(self) -> int:
@@ -141,27 +162,27 @@ class CatalogBuild:
 
     @cached_property
     def term_counts(self) -> DataFrame:
-        return store.write_table(vectors.term_counts(self.items, self.stop_terms), self.path("term_counts"))
+        return self._stored("term_counts", lambda: vectors.term_counts(self.items, self.stop_terms))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return store.write_table(
-            vectors.top_vocabulary(self.term_counts, self.vocabulary_size).coalesce(1), self.path("vocabulary")
-        )
+        return self._stored("vocabulary", lambda: vectors.top_vocabulary(self.term_counts, self.vocabulary_size).coalesce(1))
 
     @cached_property
     def postings(self) -> DataFrame:
-        p = vectors.postings(self.term_counts, self.vocabulary).sortWithinPartitions("pos", "term_id")
-        return store.write_table(p, self.path("postings"))
+        return self._stored("postings", lambda: vectors.postings(self.term_counts, self.vocabulary).sortWithinPartitions("pos", "term_id"))
 
     # -- scores ------------------------------------------------------------
 
     @cached_property
     def similarity(self) -> DataFrame:
         """Full-precision scores of all positive pairs, clustered by ``src`` for lookups."""
-        scores = similarity.tiled_pair_scores(self.postings, self.n_items, self.block)
-        clustered = similarity.cluster_by_src(scores, self.n_items, self.block)
-        return store.write_table(clustered, self.path("similarity"))
+
+        def make() -> DataFrame:
+            scores = similarity.tiled_pair_scores(self.postings, self.n_items, self.block)
+            return similarity.cluster_by_src(scores, self.n_items, self.block)
+
+        return self._stored("similarity", make)
 
     @cached_property
     def half_similarity(self) -> DataFrame:
@@ -169,9 +190,11 @@ class CatalogBuild:
 
         A narrow rewrite of the stored table, so it keeps its clustering by ``src``.
         """
-        stored = self.spark.read.parquet(self.path("similarity"))
-        half = stored.where(rounds_above_zero(F.col("score"))).select("src", "dst", to_half(F.col("score")).alias("score"))
-        return store.write_table(half, self.path("similarity_half"), compression="zstd")
+
+        def make() -> DataFrame:
+            return self.similarity.where(rounds_above_zero(F.col("score"))).select("src", "dst", to_half(F.col("score")).alias("score"))
+
+        return self._stored("similarity_half", make, compression="zstd")
 
     # -- neighbours --------------------------------------------------------
 
@@ -182,28 +205,47 @@ class CatalogBuild:
         """
         name = f"top_{'half' if half else 'full'}"
         if name not in self.__dict__:
-            cands = similarity.tiled_candidates(self.postings, self.n_items, self.k + 1, self.block, half=half)
-            ranked = similarity.top_per_seed(cands, self.n_items, self.k + 1)
-            self.__dict__[name] = store.write_table(ranked, self.path(name))
+
+            def make() -> DataFrame:
+                cands = similarity.tiled_candidates(self.postings, self.n_items, self.k + 1, self.block, half=half)
+                return similarity.top_per_seed(cands, self.n_items, self.k + 1)
+
+            self.__dict__[name] = self._stored(name, make)
         return self.__dict__[name]
 
     def neighbours(self, skip: str = "first", half: bool = False) -> DataFrame:
         """``seed_pos, rank, dst_pos, id, title, score`` for every seed, written."""
         name = f"neighbours_{skip}_{'half' if half else 'full'}"
         if name not in self.__dict__:
-            ranked = ranking.ranks_from_top(self.top(half), self.k, skip)
-            out = ranking.attach_items(ranked, self.items).select(
-                "seed_pos", "rank", "dst_pos", "id", "title", "score"
-            ).sortWithinPartitions("seed_pos", "rank")
-            self.__dict__[name] = store.write_table(out, self.path(name))
+
+            def make() -> DataFrame:
+                ranked = ranking.attach_items(ranking.ranks_from_top(self.top(half), self.k, skip), self.items)
+                return ranked.select("seed_pos", "rank", "dst_pos", "id", "title", "score").sortWithinPartitions("seed_pos", "rank")
+
+            self.__dict__[name] = self._stored(name, make)
         return self.__dict__[name]
 
     def stored_neighbours(self, skip: str = "first") -> DataFrame:
         """Neighbours ranked on the stored half-precision scores (read back from the serving copy)."""
-        stored = self.spark.read.parquet(self.path("similarity_half")) if "half_similarity" in self.__dict__ else self.half_similarity
-        top = similarity.top_per_seed(stored, self.n_items, self.k + 1)
+        top = similarity.top_per_seed(self.half_similarity, self.n_items, self.k + 1)
         return ranking.ranks_from_top(top, self.k, skip)
 
+    def finish(self) -> DataFrame:
+        """``table_name, rows, reused`` of the six tables that serve lookups, after making the missing ones."""
+        tables = {
+            "items": ("items", lambda: self.items),
+            "vocabulary": ("vocabulary", lambda: self.vocabulary),
+            "postings": ("postings", lambda: self.postings),
+            "similarity": ("similarity", lambda: self.similarity),
+            "serving_similarity": ("similarity_half", lambda: self.half_similarity),
+            "neighbours": ("neighbours_first_full", lambda: self.neighbours()),
+        }
+        rows = []
+        for name, (place, table) in tables.items():
+            reused = store.is_stored(self.spark, self.path(place))
+            rows.append((name, table().count(), reused))
+        return self.spark.createDataFrame(rows, "table_name string, rows bigint, reused boolean")
+
 
 def tag_documents(
     joined: DataFrame, cast_names: int = tags.DEFAULT_CAST_NAMES, director_job: str = tags.DEFAULT_DIRECTOR_JOB

@@ -40,7 +40,7 @@ def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the cleaned joined table that repeat an earlier row."""
     joined = catalog.cleaned_join(read_movies(spark, base_dir), read_credits(spark, base_dir))
     seven = joined.groupBy(*catalog.TAG_INPUT_COLUMNS).agg(F.sum("copies").alias("copies"))
-    return seven.agg((F.sum("copies") - F.count(F.lit(1))).cast("long").alias("duplicates"))
+    return seven.agg((F.coalesce(F.sum("copies"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicates"))
 
 
 def row_positions(spark: SparkSession, base_dir: str) -> DataFrame:

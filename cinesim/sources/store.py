@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +49,34 @@ def write_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFr
     """
     df.write.mode("errorifexists").option("compression", compression).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+
+
+def _finished(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where the finished table of this name lies, or else the next free place for it."""
+    place, attempt = path, 1
+    while _exists(spark, place):
+        if _exists(spark, f"{place}/_SUCCESS"):
+            return place, True
+        attempt += 1
+        place = f"{path}-{attempt}"
+    return place, False
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    return _finished(spark, path)[1]
+
+
+def stored_table(spark: SparkSession, path: str, make: Callable[[], DataFrame], compression: str = "snappy") -> DataFrame:
+    """The table at ``path`` if an earlier run finished it, else the one that ``make`` gives, written there.
+
+    What an interrupted write left behind is neither read nor removed; the table
+    then goes to the next free name, ``path-2`` and so on.
+    """
+    place, finished = _finished(spark, path)
+    return spark.read.parquet(place) if finished else write_table(make(), place, compression)
