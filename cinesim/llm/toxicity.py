@@ -61,14 +61,15 @@ def fit(sets: list[np.ndarray], labels: np.ndarray, rounds: int = 200, penalty:
     share = (labels.sum() + 1) / (len(labels) + 2)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    ids, row = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
-    toxic = np.bincount(ids[labels[row] == 1], minlength=size)
-    clean = np.bincount(ids[labels[row] == 0], minlength=size)
+    toxic, clean = np.zeros(size, np.int32), np.zeros(size, np.int32)
+    for ids, label in zip(sets, labels, strict=True):
+        (toxic if label else clean)[ids] += 1
     ratio = np.log((toxic + smoothing) / (labels.sum() + 2 * smoothing)) - np.log((clean + smoothing) / ((1 - labels).sum() + 2 * smoothing))
     ratio[(toxic + clean < LEAST_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    keep = ratio[ids] != 0
-    used, column = np.unique(ids[keep], return_inverse=True)
-    row, value = row[keep], ratio[ids[keep]]
+    kept = [ids[ratio[ids] != 0] for ids in sets]
+    ids, row = np.concatenate(kept), np.repeat(np.arange(n), [len(k) for k in kept])
+    used, column = np.unique(ids, return_inverse=True)
+    value = ratio[ids]
     weight, bias, speed, fast = np.zeros(len(used)), 0.0, np.zeros(len(used)), 0.0
     step = 4 / max(1e-9, np.bincount(row, value**2, minlength=n).mean())
     for _ in range(rounds):
