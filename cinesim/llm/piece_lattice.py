@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType
 from sentencepiece import sentencepiece_model_pb2
 
 from cinesim.llm.texts import read_documents
+from cinesim.sources.store import new_run_dir, write_table
 
 BUCKET_CHARS = 8_000_000
 SPACE = "▁"
@@ -166,15 +167,23 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, bucket_chars: int = BUCK
     texts = dealt.mapInPandas(packed, "bucket int, doc_id long, packed binary").repartition("bucket")
 
     def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[int, set[str]] = {}
+        now, seen = None, set()
         unpack = zstandard.ZstdDecompressor()
         for rows in batches:
             for bucket, data in zip(rows.bucket, rows.packed, strict=True):
-                seen.setdefault(bucket, set()).update(shared.value.words(unpack.decompress(data).decode()))
-        for bucket, words in seen.items():
-            yield pd.DataFrame({"word": list(words), "bucket": bucket})
-
-    uses = texts.mapInPandas(distinct_words, "word string, bucket int").groupBy("word").agg(F.collect_list("bucket").alias("buckets"))
+                if bucket != now:
+                    if seen:
+                        yield pd.DataFrame({"word": list(seen), "bucket": now})
+                    now, seen = bucket, set()
+                seen.update(shared.value.words(unpack.decompress(data).decode()))
+        if seen:
+            yield pd.DataFrame({"word": list(seen), "bucket": now})
+
+    # A task may get several buckets; sorted, it holds the words of one at a time.
+    uses = texts.sortWithinPartitions("bucket").mapInPandas(distinct_words, "word string, bucket int")
+    uses = uses.groupBy("word").agg(F.collect_list("bucket").alias("buckets"))
+    # Used twice below: written, so that the texts are cut into words once.
+    uses = write_table(uses, f"{new_run_dir(spark, 'encoding')}/words").repartition("word")
     coded = uses.join(encoded_words(uses.select("word"), pieces), "word", "left")
     coded = coded.select(F.explode("buckets").alias("bucket"), "word", F.coalesce("cuts", F.sequence(F.lit(0), F.length("word"))).alias("cuts"))
 
