@@ -16,17 +16,24 @@ STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def decode_records(cell: Column, strict: bool = True) -> Column:
-    """Parse a JSON array of records; with ``strict`` a malformed cell raises."""
-    opts = dict(STRICT_JSON)
-    if strict:
-        opts["mode"] = "FAILFAST"
-    return F.from_json(cell, RECORDS_SCHEMA, opts)
+    """Parse a JSON array of records; a malformed cell raises with ``strict``, else it gives null.
+
+    The parser ignores what follows a complete value, so the cell is parsed as one
+    field of an object, with a mark made from the cell behind it: text after the
+    array then breaks the object or hides the mark.
+    """
+    mark = F.xxhash64(cell)
+    whole = F.concat(F.lit('{"records":'), cell, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    parsed = F.from_json(whole, f"records {RECORDS_SCHEMA}, mark bigint", STRICT_JSON | ({"mode": "FAILFAST"} if strict else {}))
+    malformed = F.raise_error(F.lit("nested cell is not a JSON array of records")) if strict else F.lit(None)
+    # Bound to a lambda variable, the parsed object is made once.
+    return F.transform(F.array(parsed), lambda p: F.when(cell.isNull() | ((p["mark"] == mark) & p["records"].isNotNull()), p["records"]).otherwise(malformed))[0]
 
 
 def decoded_invalid(cell: Column, records: Column, need_job: bool = False) -> Column:
     """:func:`invalid_cell` for a cell already decoded (non-strictly) into ``records``.
 
-    Cheap checks come first: a cell that fails to parse, is not an array, or
+    Cheap checks come first: a cell that fails to parse as an array of records, or
     has a record without the fields.  Only cells whose text shows a ``name`` or
     ``job`` value that does not start with a quote get the exact per-element
     type check, so the common case costs one parse.
@@ -36,8 +43,7 @@ def decoded_invalid(cell: Column, records: Column, need_job: bool = False) -> Co
     missing = F.exists(records, lambda r: r["name"].isNull())
     if need_job:
         missing = missing | F.exists(records, lambda r: r["job"].isNull())
-    basic = records.isNull() | ~F.startswith(F.ltrim(cell), F.lit("[")) | missing
-    return cell.isNotNull() & (basic | (suspect & invalid_cell(cell, need_job)))
+    return cell.isNotNull() & (records.isNull() | missing | (suspect & ~_string_fields(cell, need_job)))
 
 
 def _required(value: Column, what: str) -> Column:
@@ -66,6 +72,12 @@ def invalid_cell(cell: Column, need_job: bool = False) -> Column:
     with a string ``name`` (and a string ``job`` when ``need_job``).  Other keys
     are ignored and ``[]`` is valid.  Null cells are not invalid.
     """
+    records = decode_records(cell, strict=False)
+    return F.transform(F.array(records), lambda r: decoded_invalid(cell, r, need_job))[0]
+
+
+def _string_fields(cell: Column, need_job: bool) -> Column:
+    """Whether every element of an array of records has a string ``name`` (and ``job``)."""
     raw = F.from_json(cell, "array<string>", STRICT_JSON)  # each element as compact JSON text
 
     def string_field(elem: Column, key: str) -> Column:
@@ -75,10 +87,4 @@ def invalid_cell(cell: Column, need_job: bool = False) -> Column:
         inner = F.substring(encoded, 2, F.length(encoded) - 2)
         return value.isNotNull() & elem.contains(inner)
 
-    def elem_ok(elem: Column) -> Column:
-        ok = F.startswith(elem, F.lit("{")) & string_field(elem, "name")
-        if need_job:
-            ok = ok & string_field(elem, "job")
-        return ok
-
-    return cell.isNotNull() & (raw.isNull() | ~F.forall(raw, elem_ok))
+    return F.forall(raw, lambda e: string_field(e, "name") & string_field(e, "job") if need_job else string_field(e, "name"))

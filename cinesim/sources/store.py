@@ -51,10 +51,21 @@ def write_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), file
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(path)
-    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+    files, file = _located(spark, path)
+    return files.exists(file)
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a table that the caller itself has written in this run."""
+    files, file = _located(spark, path)
+    files.delete(file, True)
 
 
 def _finished(spark: SparkSession, path: str) -> tuple[str, bool]:

@@ -148,3 +148,18 @@ def test_decoded_invalid_agrees_with_exact_check(spark):
             nested.decoded_invalid(F.col("c"), F.col("r"), need_job).alias("fast"),
         ).collect()
         assert [r["exact"] for r in rows] == [r["fast"] for r in rows]
+
+
+def test_text_around_the_array_of_a_cell(spark):
+    # Made-up cells: text after the array and elements that are no records are invalid, white space around it is not.
+    cells = {
+        '[{"name":"A"}] junk': True, '[{"name":"A"}]]': True, '[{"name":"A"}],"mark":1}': True, '[{"name":"A"}],[]': True,
+        '["{\\"name\\":\\"A\\"}"]': True, '{"name":"A"}': True, "": True, "[null]": True, "[1]": True,
+        '\n[{"name":"A"}]': False, '\t [{"name":"A"}] \n': False, " []": False, '[{"name":"A","x":[{"y":1}]}]': False,
+    }
+    df = spark.createDataFrame([(c,) for c in cells], "c string").withColumn("r", nested.decode_records(F.col("c"), strict=False))
+    got = df.select("c", nested.invalid_cell(F.col("c")), nested.decoded_invalid(F.col("c"), F.col("r"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == {c: (bad, bad) for c, bad in cells.items()}
+    for cell in ('[{"name":"A"}] junk', '[{"name":"A"}]]'):
+        with pytest.raises(Exception):
+            spark.createDataFrame([(cell,)], "c string").select(nested.decode_records(F.col("c"))).collect()
