@@ -42,12 +42,3 @@ def join_tokens(tokens: Column) -> Column:
 def extract_terms(tags: Column) -> Column:
     """Terms of a tag document: lower-cased runs of two or more word characters, in order."""
     return F.regexp_extract_all(F.lower(tags), F.lit(TERM_PATTERN), 0)
-
-
-def drop_stop_terms(terms: Column, stop_terms: list[str]) -> Column:
-    """Remove every occurrence of a stop term from an array, keeping order and repeats of the rest.
-
-    ``array_except`` is not used because it also collapses repeated terms.
-    """
-    stop = F.array(*[F.lit(t) for t in stop_terms]) if stop_terms else F.array().cast("array<string>")
-    return F.filter(terms, lambda t: ~F.array_contains(stop, t))

@@ -11,8 +11,8 @@ These helpers replace the patterns that do not scale in Spark:
   are spread over several salt values, and the matching rows of the other side
   are replicated to every salt value.
 
-Everything collected to the Spark driver here has a size bounded by a
-parameter (number of buckets, or the inverse of the hot-key share).
+What is collected to the Spark driver or broadcast here has a bounded size: a
+row per bucket, or ``MOST_HOT_KEYS`` rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows of one key that a task of a join should get at most, and how many keys may exceed that.
+ROWS_PER_TASK = 1_000_000
+MOST_HOT_KEYS = 100_000
+
 
 def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -119,18 +123,15 @@ def dense_positions(
     return numbered.drop("_bucket", "_end", "_start")
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01) -> list[tuple]:
-    """Keys holding more than ``share`` of the rows of ``df``.
+def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys with more rows than one task should get, and ``_salts``, over how many tasks to spread them.
 
-    At most ``1 / share`` keys can qualify, so the result is bounded whatever
-    the size of ``df``.  The count is a partial (map-side) aggregation.
+    There are at most ``MOST_HOT_KEYS``, whatever the size of ``df``: in very large
+    tables a task gets more rows.  The count is a partial (map-side) aggregation.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = share * total
-    hot = df.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys)
-    return [tuple(r) for r in hot.collect()]
+    most = F.greatest(F.lit(rows_per_task), F.lit(df.count() // MOST_HOT_KEYS))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most)
+    return sizes.select(*keys, F.ceil(F.col("_rows") / most).cast("int").alias("_salts"))
 
 
 def salted_join(
@@ -139,29 +140,18 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
-    salts: int = 16,
-    share: float = 0.01,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``keys`` with hot keys of ``big`` spread over ``salts`` tasks.
+    """Equi-join ``big`` to ``small`` on ``keys`` with hot keys of ``big`` spread over as many tasks as their rows need.
 
     Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``
     (columns that tell its rows apart); the ``small`` rows of hot keys are
     replicated once per salt.  Cold keys join as usual with salt 0.  ``how``
     may be ``inner`` or ``left`` (``big`` on the left).
     """
-    hot = hot_keys(big, keys, share)
-    if not hot:
-        return big.join(small, list(keys), how)
-    spark = big.sparkSession
-    key_schema = big.select(*keys).schema
-    hot_df = F.broadcast(spark.createDataFrame(hot, key_schema).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(big, keys, rows_per_task))
+    salts = F.coalesce("_salts", F.lit(1))
     spread = [F.col(c) for c in (spread_by or big.columns)]
-    b = big.join(hot_df, list(keys), "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
-    )
-    s = small.join(hot_df, list(keys), "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    return b.drop("_hot").join(s.drop("_hot"), list(keys) + ["_salt"], how).drop("_salt")
+    b = big.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts).cast("int"))
+    s = small.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return b.drop("_salts").join(s.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

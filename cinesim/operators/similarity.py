@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BLOCK = 1024
+#: Rows of the pair table that one task sorts and writes.
+PAIR_ROWS_PER_TASK = 4_000_000
 
 PAIR_SCHEMA = T.StructType(
     [T.StructField("src", T.LongType()), T.StructField("dst", T.LongType()), T.StructField("score", T.DoubleType())]
@@ -220,17 +222,19 @@ def top_per_seed(candidates: DataFrame, n_items: int, keep: int, seeds: DataFram
     return merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= keep)
 
 
-def cluster_by_src(pairs: DataFrame, n_items: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+def cluster_by_src(pairs: DataFrame, n_items: int, rows_per_task: int = PAIR_ROWS_PER_TASK) -> DataFrame:
     """Lay out pair rows so each output file holds whole, sorted ranges of ``src``.
 
-    Rows are hash-partitioned on the ``src`` block (consecutive positions), so
+    A seed has up to ``n_items`` rows, so the more items there are, the fewer seeds
+    share a range, and the rows of a task stay about the same.  Rows are
+    hash-partitioned on their range (consecutive positions), so
     a lookup by ``src`` touches one file and its row groups are skipped by
     their min/max statistics.  Unlike a sampled range partitioning, this
     needs no extra pass over the (expensive) input.
     """
-    n_blocks = max(1, math.ceil(n_items / block))
+    seeds = max(1, rows_per_task // max(1, n_items))
     return (
-        pairs.repartition(n_blocks, F.floor(F.col("src") / F.lit(block)))
+        pairs.repartition(max(1, math.ceil(n_items / seeds)), F.floor(F.col("src") / F.lit(seeds)))
         .sortWithinPartitions("src", "dst")
     )
 

@@ -15,16 +15,6 @@ from pyspark.sql import functions as F
 from cinesim.functions import text
 
 DEFAULT_VOCABULARY_SIZE = 5000
-# Stop lists up to this many terms are inlined into the plan as a literal set;
-# longer ones are applied with a shuffle anti-join instead.
-INLINE_STOP_LIST_LIMIT = 50_000
-
-
-def stop_list(stop_terms: DataFrame) -> list[str] | None:
-    """The stop terms as a Python list when short enough to inline, else ``None``."""
-    if stop_terms.count() > INLINE_STOP_LIST_LIMIT:
-        return None
-    return [r["term"] for r in stop_terms.select("term").collect()]
 
 
 def tokenized_terms(items: DataFrame) -> DataFrame:
@@ -35,9 +25,6 @@ def tokenized_terms(items: DataFrame) -> DataFrame:
 def filtered_terms(items: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """``pos, terms`` with every stop term removed, order and repeats of the rest kept."""
     terms = tokenized_terms(items)
-    inline = stop_list(stop_terms)
-    if inline is not None:
-        return terms.select("pos", text.drop_stop_terms(F.col("terms"), inline).alias("terms"))
     exploded = terms.select("pos", F.posexplode("terms").alias("i", "term"))
     kept = exploded.join(stop_terms.select("term"), "term", "left_anti")
     regrouped = kept.groupBy("pos").agg(F.sort_array(F.collect_list(F.struct("i", "term"))).alias("t"))
@@ -56,9 +43,6 @@ def term_counts(items: DataFrame, stop_terms: DataFrame) -> DataFrame:
         .groupBy("pos", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    inline = stop_list(stop_terms)
-    if inline is not None:
-        return counts.where(~F.col("term").isin(inline)) if inline else counts
     return counts.join(stop_terms.select("term"), "term", "left_anti").select("pos", "term", "n")
 
 

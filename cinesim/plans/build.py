@@ -180,7 +180,7 @@ class CatalogBuild:
 
         def make() -> DataFrame:
             scores = similarity.tiled_pair_scores(self.postings, self.n_items, self.block)
-            return similarity.cluster_by_src(scores, self.n_items, self.block)
+            return similarity.cluster_by_src(scores, self.n_items)
 
         return self._stored("similarity", make)
 

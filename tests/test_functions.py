@@ -64,12 +64,6 @@ def test_extract_terms(spark):
     assert got == [["zoë", "sci", "fi", "a_b", "3d", "café"], []]
 
 
-def test_drop_stop_terms_keeps_repeats(spark):
-    df = spark.createDataFrame([(["thi", "wa", "the", "robot", "robot", "the"],)], "t array<string>")
-    got = df.select(text.drop_stop_terms(F.col("t"), ["the", "this", "was"])).first()[0]
-    assert got == ["thi", "wa", "robot", "robot"]
-
-
 def test_nested_names(spark):
     df = spark.createDataFrame(
         [('[{"name": "Ann Holt"}, {"name": "Bo Kim-Park"}, {"name": "C. J. Fox"}, {"name": "Di Wu"}]',

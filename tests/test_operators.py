@@ -5,8 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
-from cinesim.operators import catalog, ranking, similarity
-from cinesim.operators.partitioning import dense_positions, salted_join
+from cinesim.operators import catalog, ranking, similarity, vectors
+from cinesim.operators.partitioning import dense_positions, hot_keys, salted_join
 
 TITLES = ["Alpha", "Beta", "Gamma", "Delta", "Echo", "Empty", "Gamma", "Lone"]
 COUNTS = [
@@ -128,8 +128,16 @@ def test_salted_join_spreads_hot_key_and_keeps_rows(spark):
     big = spark.createDataFrame([(i, "hot" if i % 2 == 0 else f"k{i % 7}") for i in range(4000)], "rid bigint, key string")
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("zz", 4)], "key string, v int")
     cols = ["rid", "key", "v"]
-    got = salted_join(big, small, ["key"], "inner", spread_by=["rid"], salts=8).select(*cols).collect()
+    got = salted_join(big, small, ["key"], "inner", spread_by=["rid"], rows_per_task=300).select(*cols).collect()
     plain = big.join(small, "key").select(*cols).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, plain))
-    left = salted_join(big, small, ["key"], "left", spread_by=["rid"], salts=8)
+    left = salted_join(big, small, ["key"], "left", spread_by=["rid"], rows_per_task=300)
+    assert [tuple(r) for r in hot_keys(big, ["key"], 300).collect()] == [("hot", 7)]
     assert left.count() == big.join(small, "key", "left").count()
+
+
+def test_stop_terms_are_removed_and_repeats_kept(spark):
+    items = spark.createDataFrame([(0, "thi wa the robot robot the"), (1, "the the")], "pos long, tags string")
+    stop = spark.createDataFrame([("the",), ("this",), ("was",), (None,)], "term string")
+    assert dict(map(tuple, vectors.filtered_terms(items, stop).collect())) == {0: ["thi", "wa", "robot", "robot"], 1: []}
+    assert sorted(map(tuple, vectors.term_counts(items, stop).collect())) == [(0, "robot", 2), (0, "thi", 1), (0, "wa", 1)]
