@@ -1,11 +1,14 @@
 """Mixing sources to target weights with a hypergeometric splitting tree.
 
-Each source is a stream of words: its documents in hashed order, cut into blocks
-of equal length.  The mix takes an exact number of blocks of each source, some
-of them twice if the target exceeds the source.  A binary tree over the output
-shards hands out these quotas: at every node a multivariate hypergeometric draw
-decides how many blocks of each source go to the left half of the shards.  Each
-shard so gets a random share of every source while the totals stay exact.
+Each source is a stream of documents in hashed order.  The mix passes over it as
+often as its target asks for; the last pass ends with the document whose end is
+nearest to the target.  Every pass takes a document whole or not at all.
+
+Documents that start within the same span of words form a block.  A binary tree
+over the output shards hands out the blocks of all passes: at every node a
+multivariate hypergeometric draw decides how many blocks of each source go to
+the left half of the shards.  Each shard so gets a random share of every source
+while the totals stay exact.
 
 The draw at a node depends only on the node, so every task can follow a block
 from the root to its shard by itself.  Nothing is planned in one place but one
@@ -37,11 +40,7 @@ BUCKETS = 256
 #: Blocks grow once there are more of them than this; the draws need fewer than 10^9.
 MOST_BLOCKS = 400_000_000
 
-DRAWS = T.ArrayType(
-    T.StructType(
-        [T.StructField(n, T.LongType()) for n in ("repeat", "shard", "place", "first_word", "n_words")]
-    )
-)
+DRAWS = T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("repeat", "shard", "place")]))
 
 
 def target_words(sizes: Sequence[int], weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE, most: float = MOST_REPEATS) -> list[float]:
@@ -80,11 +79,24 @@ class MixPlan:
     def blocks(self) -> np.ndarray:
         return -(-self.sizes // self.block)
 
+    @property
+    def passes(self) -> np.ndarray:
+        """Whole passes over each source."""
+        return np.floor(self.targets / np.maximum(1, self.sizes) + 1e-9).astype(np.int64)
+
+    @property
+    def rest(self) -> np.ndarray:
+        """Words to take from each source after the whole passes."""
+        return np.maximum(0, self.targets - self.passes * self.sizes)
+
+    @property
+    def rest_blocks(self) -> np.ndarray:
+        return np.ceil(self.rest / self.block - 1e-9).astype(np.int64)
+
     @property
     def quotas(self) -> np.ndarray:
-        """Blocks to draw per source: whole passes over it, then the nearest number of blocks of one more."""
-        whole = np.floor(self.targets / np.maximum(1, self.sizes) + 1e-9).astype(np.int64)
-        return whole * self.blocks + np.rint(np.maximum(0, self.targets - whole * self.sizes) / self.block).astype(np.int64)
+        """Blocks to draw per source, those of all passes."""
+        return self.passes * self.blocks + self.rest_blocks
 
     def shards_of(self, source: np.ndarray, number: np.ndarray) -> np.ndarray:
         """The shard of each draw, given its source and its number among the draws of that source."""
@@ -106,21 +118,17 @@ class MixPlan:
 
     def draws(self, source: np.ndarray, start: np.ndarray, size: np.ndarray) -> list[list[tuple[int, ...]]]:
         """The fields of ``DRAWS`` per document, which is given by its span of the source's words."""
-        n_blocks = np.where(size > 0, (start + size - 1) // self.block - start // self.block + 1, 0)
-        row = np.repeat(np.arange(len(size)), n_blocks)
-        block = np.arange(len(row)) - np.repeat(np.cumsum(n_blocks) - n_blocks, n_blocks) + (start // self.block)[row]
         found: list[list[tuple[int, ...]]] = [[] for _ in size]
+        passes, in_rest = self.passes[source], start + size / 2 <= self.rest[source]
         for turn in range(int(MOST_REPEATS) + 1):
-            count = self.blocks[source[row]]
-            key = mixed(source[row].astype(np.uint64) * np.uint64(64) + np.uint64(turn + 1 + 4096 * self.seed))
-            number = turn * count + permuted(block, count, key)
-            taken = np.flatnonzero(number < self.quotas[source[row]])
-            own, at = row[taken], block[taken]
-            first = np.maximum(start[own], at * self.block)
-            last = np.minimum(start[own] + size[own], (at + 1) * self.block)
-            shard = self.shards_of(source[own], number[taken])
-            place = (mixed(key[taken] + number[taken].astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
-            for i, *draw in zip(own.tolist(), shard.tolist(), place.tolist(), (first - start[own]).tolist(), (last - first).tolist(), strict=True):
+            own = np.flatnonzero((size > 0) & ((turn < passes) | ((turn == passes) & in_rest)))
+            of = source[own]
+            count = np.where(turn < passes[own], self.blocks[of], self.rest_blocks[of])
+            key = mixed(of.astype(np.uint64) * np.uint64(64) + np.uint64(turn + 1 + 4096 * self.seed))
+            number = turn * self.blocks[of] + permuted(start[own] // self.block, count, key)
+            shard = self.shards_of(of, number)
+            place = (mixed(key + number.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+            for i, *draw in zip(own.tolist(), shard.tolist(), place.tolist(), strict=True):
                 found[i].append((turn, *draw))
         return found
 
@@ -132,10 +140,9 @@ def word_count(text: str = "text"):
 def mixed_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int = 0, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """The columns ``keep`` of every document, its ``size`` in words, its source's size and target, and its draws.
 
-    A draw is a run of the document's words that the mix takes: which pass over
-    the source takes it, its shard, its place there (shards are read in the order
-    of ``place``, which shuffles the blocks), the first word and the number of words.  Sources are ordered by
-    code point, null last.  Null and empty texts have no words and no draws,
+    A draw is one copy of the document in the mix: which pass over the source takes
+    it, its shard, and its place there (shards are read in the order of ``place``,
+    which shuffles the blocks).  Sources are ordered by code point, null last.  Null and empty texts have no words and no draws,
     repeated rows are documents of their own, and reruns draw the same.
     """
     spark = documents.sparkSession
@@ -171,18 +178,13 @@ def mixed_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",), see
 def mixed_texts(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The mix as documents, with the columns ``doc_id, text, lang, source, n_chars``.
 
-    Every pass over a source gives a document again, with the words that the pass
-    takes of it in their order and with the white space before them.
+    Every pass over a source that takes a document gives it again, whole.
     """
     mix = mixed_documents(documents, ("doc_id", "text", "lang", "source"), seed)
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    passes = mix.withColumn("words", words).withColumn("repeat", F.explode(F.array_distinct("draws.repeat")))
-    runs = F.array_sort(F.transform(F.filter("draws", lambda d: d.repeat == F.col("repeat")), lambda d: F.struct(d.first_word, d.n_words)))
-    text = F.array_join(F.transform(runs, lambda d: F.array_join(F.slice("words", (d.first_word + 1).cast("int"), d.n_words.cast("int")), "")), "")
-    return passes.select("doc_id", text.alias("text"), "lang", "source").withColumn("n_chars", F.length("text").cast("long"))
+    return mix.withColumn("draw", F.explode("draws")).select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document in ``folder`` the mix takes, repeats counted."""
-    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw.n_words)
+    taken = F.col("size") * F.size("draws")
     return mixed_documents(read_documents(spark, folder)).select("doc_id", "size", "source_size", "target", taken.alias("taken"))

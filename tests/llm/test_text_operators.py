@@ -116,19 +116,25 @@ def test_mix_meets_its_targets_and_repeats_no_word_in_a_pass(spark, odd_document
     rows = mixed_documents(odd_documents, ("doc_id", "source"), block_words=8, shard_words=4000).collect()
     assert len(rows) == odd_documents.count()
     taken: dict = {}
+    longest: dict = {}
     for r in rows:
-        taken[r.source] = taken.get(r.source, 0) + sum(d.n_words for d in r.draws)
-        for turn in {d.repeat for d in r.draws}:
-            words = [w for d in r.draws if d.repeat == turn for w in range(d.first_word, d.first_word + d.n_words)]
-            assert len(words) == len(set(words)) and all(0 <= w < r["size"] for w in words)
-    assert all(abs(taken[r.source] - r.target) <= 8 for r in rows)
+        taken[r.source] = taken.get(r.source, 0) + len(r.draws) * r["size"]
+        longest[r.source] = max(longest.get(r.source, 0), r["size"])
+        assert len({d.repeat for d in r.draws}) == len(r.draws)
+    for r in rows:  # only a pass that ends within the source can miss, by half a document
+        assert abs(taken[r.source] - r.target) <= (longest[r.source] / 2 if r.target % r.source_size else 0)
     assert len({d.shard for r in rows for d in r.draws}) > 5
-    texts = {(r.doc_id, r.text) for r in odd_documents.collect()}
-    for r in mixed_texts(odd_documents).where("doc_id < 10").collect():
-        assert any(r.doc_id == k and r.text.strip() in t for k, t in texts if t)
     assert mixed_documents(no_documents).collect() == []
 
 
+def test_mix_takes_documents_whole(spark, odd_documents):
+    rows = [(i, f" start{i} " + f"w{i} " * (150 + i % 200) + "end\n", "en", f"s{i % 3}") for i in range(300)]
+    for table in (odd_documents, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")):
+        texts = {(r.doc_id, r.text) for r in table.collect()}
+        found = mixed_texts(table).collect()
+        assert found and all((r.doc_id, r.text) in texts and r.n_chars == len(r.text) for r in found)
+
+
 def test_keyed_permutations_are_permutations():
     for n in (1, 2, 3, 17, 256, 1000):
         out = permuted(np.arange(n), np.full(n, n), np.full(n, 77, np.uint64))
