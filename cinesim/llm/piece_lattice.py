@@ -7,6 +7,10 @@ a higher-order ``aggregate``: for a unigram model by Viterbi, the path with the
 total score; for a BPE model by its own rule, which merges the best neighbouring
 pair until none is a piece.  Characters without a piece become byte pieces.
 
+A column fold goes over the whole word at each step.  The few long words, such as
+lines of ``=`` or encoded data, are folded by the same rules where their text is put
+together, in time that grows almost linearly with their length.
+
 Words and texts meet again in buckets: a bucket holds so many characters, its texts
 travel compressed, and every task gets the words of its own bucket only.
 """
@@ -15,8 +19,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from math import ceil
 
 import numpy as np
@@ -32,6 +37,8 @@ from cinesim.sources.store import new_run_dir, write_table
 
 BUCKET_CHARS = 8_000_000
 SPACE = "▁"
+#: What a character without a piece adds to a path, below the worst score of a piece.
+_UNKNOWN = -10
 #: White space, then other characters; no piece may reach over the end of such a word.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _LONG = 24
@@ -76,6 +83,14 @@ class Pieces:
             found += [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
         return found
 
+    def word_ids(self, word: str, cuts: Sequence[int]) -> bytes:
+        """The ids of a word that is cut into pieces, as packed 32-bit numbers."""
+        ids: list[int] = []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            known = self.ids.get(word[a:b])
+            ids += [known] if known is not None else [self.byte_ids[x] for x in word[a:b].encode()]
+        return np.array(ids, np.int32).tobytes()
+
     def decode(self, ids: np.ndarray | None) -> str | None:
         """The text of a sequence of ids; null stays null."""
         if ids is None:
@@ -84,6 +99,53 @@ class Pieces:
         return text[1:] if text[:1] == " " else text
 
 
+def merged_cuts(word: str, scores: dict[str, float]) -> list[int]:
+    """Cuts of a long word after all merges, as ``_merged`` finds them; a merge only looks at its neighbours again."""
+    end = len(word)
+    after, before = list(range(1, end + 2)), list(range(-1, end))
+    pairs = [(-scores[word[i : i + 2]], i, i + 1, i + 2) for i in range(end - 1) if word[i : i + 2] in scores]
+    heapify(pairs)
+    while pairs:
+        _, start, middle, stop = heappop(pairs)
+        if after[start] != middle or after[middle] != stop:
+            continue  # one of the two has been merged since
+        after[start], before[stop], after[middle] = stop, start, -1
+        for a, b, c in ((before[start], start, stop), (start, stop, after[stop])):
+            if a >= 0 and c <= end and word[a:c] in scores:
+                heappush(pairs, (-scores[word[a:c]], a, b, c))
+    cuts = [0]
+    while cuts[-1] < end:
+        cuts.append(after[cuts[-1]])
+    return cuts
+
+
+def best_cuts(word: str, scores: dict[str, float], longest: int, unknown: float) -> list[int]:
+    """Cuts of a long word on the path with the best total score, as ``_viterbi`` finds them."""
+    best = [(0.0, 0)]
+    for end in range(1, len(word) + 1):
+        ways = [(best[a][0] + scores[word[a:end]], a) for a in range(max(0, end - longest), end) if word[a:end] in scores]
+        best.append(max([*ways, (best[end - 1][0] + unknown, end - 1)]))
+    cuts = [len(word)]
+    while cuts[-1]:
+        cuts.append(best[cuts[-1]][1])
+    return cuts[::-1]
+
+
+class WordIds(dict[str, bytes]):
+    """Packed ids by word; those of a long word are found when it is first looked up."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.longest = max(map(len, pieces.scores), default=1)
+        self.unknown = min(pieces.scores.values(), default=0.0) + _UNKNOWN
+
+    def __missing__(self, word: str) -> bytes:
+        p = self.pieces
+        cuts = best_cuts(word, p.scores, self.longest, self.unknown) if p.unigram else merged_cuts(word, p.scores)
+        self[word] = p.word_ids(word, cuts)
+        return self[word]
+
+
 _CUTS = "array<int>"
 
 
@@ -142,7 +204,7 @@ def encoded_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     spans = starts.select("word", "start", F.explode(F.sequence(F.col("start") + shortest, F.least(F.col("start") + longest, length))).alias("end"))
     found = spans.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("end") - F.col("start"))).join(table, "piece")
     edges = found.groupBy("word").agg(F.collect_list(F.struct("start", "end", "score")).alias("edges"))
-    cuts = _viterbi(F.col("edges"), length, min(pieces.scores.values(), default=0.0) - 10) if pieces.unigram else _merged(F.col("edges"), length)
+    cuts = _viterbi(F.col("edges"), length, min(pieces.scores.values(), default=0.0) + _UNKNOWN) if pieces.unigram else _merged(F.col("edges"), length)
     return edges.select("word", cuts.alias("cuts"))
 
 
@@ -166,18 +228,21 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, bucket_chars: int = BUCK
     dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(buckets)).cast("int").alias("bucket"))
     texts = dealt.mapInPandas(packed, "bucket int, doc_id long, packed binary").repartition("bucket")
 
+    def short_words(words: set[str], bucket: int | None) -> Iterator[pd.DataFrame]:
+        short = [word for word in words if len(word) <= _LONG]
+        if short:
+            yield pd.DataFrame({"word": short, "bucket": bucket})
+
     def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, seen = None, set()
         unpack = zstandard.ZstdDecompressor()
         for rows in batches:
             for bucket, data in zip(rows.bucket, rows.packed, strict=True):
                 if bucket != now:
-                    if seen:
-                        yield pd.DataFrame({"word": list(seen), "bucket": now})
+                    yield from short_words(seen, now)
                     now, seen = bucket, set()
                 seen.update(shared.value.words(unpack.decompress(data).decode()))
-        if seen:
-            yield pd.DataFrame({"word": list(seen), "bucket": now})
+        yield from short_words(seen, now)
 
     # A task may get several buckets; sorted, it holds the words of one at a time.
     uses = texts.sortWithinPartitions("bucket").mapInPandas(distinct_words, "word string, bucket int")
@@ -189,13 +254,9 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, bucket_chars: int = BUCK
 
     def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         p, unpack = shared.value, zstandard.ZstdDecompressor()
-        ids_of = {}
+        ids_of = WordIds(p)
         for word, cuts in zip(words.word, words.cuts, strict=True):
-            ids: list[int] = []
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                known = p.ids.get(word[a:b])
-                ids += [known] if known is not None else [p.byte_ids[x] for x in word[a:b].encode()]
-            ids_of[word] = np.array(ids, np.int32).tobytes()
+            ids_of[word] = p.word_ids(word, cuts)
         ids = [np.frombuffer(b"".join([ids_of[w] for w in p.words(unpack.decompress(t).decode())]), np.int32) for t in texts.packed]
         return pd.DataFrame({"doc_id": texts.doc_id, "ids": pd.Series(ids, index=texts.index, dtype=object)})
 

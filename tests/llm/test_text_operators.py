@@ -62,10 +62,11 @@ def test_encoding_matches_the_tokenizer_library(spark, odd_documents, no_documen
         with open(path, "wb") as file:
             file.write(model.SerializeToString())
     pieces, library = Pieces.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
-    short = odd_documents.where("doc_id is null or doc_id <> 11")
-    coded = encoded_texts(short, pieces)
-    rows = coded.withColumn("back", decoded_texts(spark, pieces)("ids")).join(short.select("doc_id", "text").distinct(), "doc_id").collect()
-    assert len(rows) == short.count() - 1
+    runs = ["=" * 3001, "a" * 5000 + "b" * 77, "ab" * 2000 + " " * 999, "的" * 400, "deadbeef0123" * 300]
+    documents = odd_documents.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(runs, 100)), "doc_id long, text string"))
+    coded = encoded_texts(documents, pieces)
+    rows = coded.withColumn("back", decoded_texts(spark, pieces)("ids")).join(documents.distinct(), "doc_id").collect()
+    assert len(rows) == documents.count() - 1
     for row in rows:
         text = row.text or ""
         expected = library.encode(text)
@@ -75,6 +76,7 @@ def test_encoding_matches_the_tokenizer_library(spark, odd_documents, no_documen
         else:
             assert row.ids == expected
         assert row.back == text.replace("▁", " ")
+    assert encoded_texts(documents.where("doc_id = 11"), pieces).count() == 1
     assert encoded_texts(no_documents, pieces).collect() == []
 
 
