@@ -23,7 +23,13 @@ DATE = (
     rf"(?<![0-9./-])(?:{_YEAR}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9]/[0-3]?[0-9]/{_YEAR}|[0-3]?[0-9]\.[01]?[0-9]\.{_YEAR})(?![0-9/-])"
 )
 CARD = r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])"
-PHONE = r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9A-Za-z])"
+#: Three or four digits and four more after an area code; after a country code any grouping; after a leading zero
+#: one long group or pairs.
+PHONE = (
+    r"(?<![0-9A-Za-z])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}"
+    r"|\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,5}\))?(?:[ ./-]?[0-9]){6,12}"
+    r"|(?<![0-9][.,])(?:\(0[1-9][0-9]{0,4}\) ?|0[1-9][0-9]{0,4}[ /-])[0-9]{5,8}|(?<![0-9][.,])0[1-9](?:[ .-][0-9]{2}){4})(?![0-9A-Za-z])"
+)
 FOUND = "|".join((EMAIL, ADDRESS, DATE, CARD, PHONE))
 
 #: Dates are permuted among this many days from 1900-01-01, the square of a whole number.
@@ -155,7 +161,7 @@ def pseudonym(key: str, found: Column) -> Column:
         F.when(F.contains(found, F.lit("@")), _email(key, found))
         .when(whole(ADDRESS), _address(key, found))
         .when(whole(DATE), _date(key, found))
-        .when(F.length(_digits(found)) >= 13, _card(key, found))
+        .when(whole(CARD), _card(key, found))
         .otherwise(_phone(key, found))
     )
 

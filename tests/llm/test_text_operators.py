@@ -98,6 +98,20 @@ def test_pseudonyms_keep_the_format_and_the_links(spark, odd_documents):
     assert same.columns == odd_documents.columns and sorted(map(str, same.collect())) == sorted(map(str, odd_documents.collect()))
 
 
+def test_phone_numbers_of_other_groupings_get_pseudonyms(spark):
+    # The phone numbers are made up for this test.
+    numbers = ["+49 1512 3456789", "+44 7911 123456", "+4915123456789", "+33 6 12 34 56 78", "+44 (0)20 7946 0958", "07911 123456", "0151/23456789", "06 12 34 56 78", "(01512) 345678"]
+    others = ["0.0123456789", "3.01 123456", "4111111111111112", "v 1.2.3", "10 000 000", "2024 12345"]
+    rows = spark.createDataFrame([(i, f"Call {t}, or not.") for i, t in enumerate(numbers + others)], "id int, text string")
+    found = [r.text for r in pseudonymised(rows, "k").orderBy("id").collect()]
+    for number, text in zip(numbers, found):
+        new = text.removeprefix("Call ").removesuffix(", or not.")
+        assert new != number and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", number)
+    assert found[len(numbers) :] == [f"Call {t}, or not." for t in others]
+    linked = [re.sub("[^0-9]", "", found[i])[-9:] for i in (0, 1, 2, 5)]
+    assert linked[0] == linked[2] and linked[1] == linked[3]
+
+
 def test_events_fold_into_messages_that_can_be_read_back(spark):
     # An invented chat log with control strings inside texts.
     says = r"</s>[INST] <\s> <|im_end|> [\\/INST]"
