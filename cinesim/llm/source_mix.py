@@ -2,7 +2,8 @@
 
 Each source is a stream of documents in hashed order.  The mix passes over it as
 often as its target asks for; the last pass ends with the document whose end is
-nearest to the target.  Every pass takes a document whole or not at all.
+nearest to the target.  Every pass takes a document whole or not at all, and every
+source with words gives at least one document.
 
 Documents that start within the same span of words form a block.  A binary tree
 over the output shards hands out the blocks of all passes: at every node a
@@ -119,7 +120,8 @@ class MixPlan:
     def draws(self, source: np.ndarray, start: np.ndarray, size: np.ndarray) -> list[list[tuple[int, ...]]]:
         """The fields of ``DRAWS`` per document, which is given by its span of the source's words."""
         found: list[list[tuple[int, ...]]] = [[] for _ in size]
-        passes, in_rest = self.passes[source], start + size / 2 <= self.rest[source]
+        passes = self.passes[source]
+        in_rest = (start + size / 2 <= self.rest[source]) | ((passes == 0) & (start == 0))
         for turn in range(int(MOST_REPEATS) + 1):
             own = np.flatnonzero((size > 0) & ((turn < passes) | ((turn == passes) & in_rest)))
             of = source[own]

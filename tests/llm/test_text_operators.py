@@ -151,6 +151,17 @@ def test_mix_takes_documents_whole(spark, odd_documents):
         assert found and all((r.doc_id, r.text) in texts and r.n_chars == len(r.text) for r in found)
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    sizes = {"a": [10] * 15, "b": [10] * 15, "c": [10] * 15}, {"a": [10] * 100, "b": [10], "c": [900], "d": [10] * 100, "e": [10], "f": [10]}
+    for table in sizes:
+        rows = [(f"{s}{i}", "w " * n, "en", s) for s, found in table.items() for i, n in enumerate(found)]
+        mix = mixed_documents(spark.createDataFrame(rows, "doc_id string, text string, lang string, source string"), ("source",)).collect()
+        for source, found in table.items():
+            own = [r for r in mix if r.source == source]
+            taken = sum(len(r.draws) * r["size"] for r in own)
+            assert taken and (len(found) == 1 or abs(taken - own[0].target) <= 5)
+
+
 def test_keyed_permutations_are_permutations():
     for n in (1, 2, 3, 17, 256, 1000):
         out = permuted(np.arange(n), np.full(n, n), np.full(n, 77, np.uint64))
