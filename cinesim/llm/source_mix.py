@@ -36,6 +36,8 @@ TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 256
 SHARD_WORDS = 20_000_000
+#: Every shard is sorted and written by so many tasks, a power of two.
+SHARD_SLICES = 16
 #: Every source is ordered in so many buckets, each sorted by one task.
 BUCKETS = 256
 #: Blocks grow once there are more of them than this; the draws need fewer than 10^9.
@@ -139,14 +141,8 @@ def word_count(text: str = "text"):
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def mixed_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int = 0, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """The columns ``keep`` of every document, its ``size`` in words, its source's size and target, and its draws.
-
-    A draw is one copy of the document in the mix: which pass over the source takes
-    it, its shard, and its place there (shards are read in the order of ``place``,
-    which shuffles the blocks).  Sources are ordered by code point, null last.  Null and empty texts have no words and no draws,
-    repeated rows are documents of their own, and reruns draw the same.
-    """
+def _mixed(documents: DataFrame, keep: Sequence[str], seed: int, block_words: int, shard_words: int) -> tuple[DataFrame, int]:
+    """The result of ``mixed_documents`` and the number of shards."""
     spark = documents.sparkSession
     spread = F.xxhash64(F.col("doc_id"), F.lit(seed), F.length("text"))
     rows = documents.select(
@@ -161,9 +157,8 @@ def mixed_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",), see
     sizes = by_bucket.sum(axis=1)
     targets = np.array(target_words(sizes.tolist()))
     block = max(block_words, ceil(targets.sum() / MOST_BLOCKS))
-    plan = spark.sparkContext.broadcast(
-        MixPlan(number, sizes, targets, np.cumsum(by_bucket, axis=1) - by_bucket, block, max(1, ceil(targets.sum() / shard_words)), seed)
-    )
+    n_shards = max(1, ceil(targets.sum() / shard_words))
+    plan = spark.sparkContext.broadcast(MixPlan(number, sizes, targets, np.cumsum(by_bucket, axis=1) - by_bucket, block, n_shards, seed))
 
     @F.pandas_udf(T.StructType([T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType()), T.StructField("draws", DRAWS)]))
     def drawn(source: pd.Series, bucket: pd.Series, before: pd.Series, size: pd.Series) -> pd.DataFrame:
@@ -174,16 +169,34 @@ def mixed_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",), see
 
     order = Window.partitionBy("source", "bucket").orderBy("spread", "size", F.col("kept")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("before", F.sum("size").over(order) - F.col("size"))
-    return placed.select("kept", "size", drawn("source", "bucket", "before", "size").alias("mix")).select("kept.*", "size", "mix.*")
+    mix = placed.select("kept", "size", drawn("source", "bucket", "before", "size").alias("mix"))
+    return mix.select("kept.*", "size", "mix.*"), n_shards
+
+
+def mixed_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int = 0, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """The columns ``keep`` of every document, its ``size`` in words, its source's size and target, and its draws.
+
+    A draw is one copy of the document in the mix: which pass over the source takes
+    it, its shard, and its place there (shards are read in the order of ``place``,
+    which shuffles the blocks).  Sources are ordered by code point, null last.  Null and empty texts have no words and no draws,
+    repeated rows are documents of their own, and reruns draw the same.
+    """
+    return _mixed(documents, keep, seed, block_words, shard_words)[0]
 
 
-def mixed_texts(documents: DataFrame, seed: int = 0) -> DataFrame:
+def mixed_texts(documents: DataFrame, seed: int = 0, shard_words: int = SHARD_WORDS) -> DataFrame:
     """The mix as documents, with the columns ``doc_id, text, lang, source, n_chars``.
 
-    Every pass over a source that takes a document gives it again, whole.
+    Every pass over a source that takes a document gives it again, whole.  The rows
+    come shard by shard, each in the order of its places: ``SHARD_SLICES`` partitions
+    make up a shard.
     """
-    mix = mixed_documents(documents, ("doc_id", "text", "lang", "source"), seed)
-    return mix.withColumn("draw", F.explode("draws")).select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+    mix, n_shards = _mixed(documents, ("doc_id", "text", "lang", "source"), seed, BLOCK_WORDS, shard_words)
+    copies = mix.select("doc_id", "text", "lang", "source", F.explode("draws").alias("draw")).select("*", "draw.shard", "draw.place")
+    # Places are spread evenly below 2^63.
+    part = F.col("shard") * SHARD_SLICES + F.shiftright("place", 64 - SHARD_SLICES.bit_length())
+    dealt = copies.withColumn("part", part.cast("int")).repartitionById(n_shards * SHARD_SLICES, "part").sortWithinPartitions("place", "doc_id")
+    return dealt.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,6 +151,14 @@ def test_mix_takes_documents_whole(spark, odd_documents):
         assert found and all((r.doc_id, r.text) in texts and r.n_chars == len(r.text) for r in found)
 
 
+def test_mix_comes_in_the_order_of_its_shards(spark):
+    rows = [(i, "w " * 300, "en", f"s{i % 3}") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    draws = [(d.shard, d.place, r.doc_id) for r in mixed_documents(table, shard_words=20_000).collect() for d in r.draws]
+    assert len({shard for shard, _, _ in draws}) == 5
+    assert [r.doc_id for r in mixed_texts(table, shard_words=20_000).collect()] == [doc_id for _, _, doc_id in sorted(draws)]
+
+
 def test_small_sources_stay_in_the_mix(spark):
     sizes = {"a": [10] * 15, "b": [10] * 15, "c": [10] * 15}, {"a": [10] * 100, "b": [10], "c": [900], "d": [10] * 100, "e": [10], "f": [10]}
     for table in sizes:
