@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: At most this many labelled URLs are used for training.
+#: At most this many different labelled URLs are used for training, half of them for each verdict.
 SAMPLE_ROWS = 20_000
 TREES, DEPTH = 12, 4
 
@@ -74,8 +74,9 @@ def judged_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, sample_rows:
     parts = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(rules))
     parts = parts.withColumn("ruled", verdicts[F.col("rule")])
     sample = parts.where(F.col("rule").isNotNull()).select("url", "host", "path", (F.col("ruled") == "block").cast("double").alias("label"))
-    sample = sample.orderBy(F.xxhash64("url"), "url").limit(sample_rows)
-    known = sample.toPandas()
+    sample = sample.distinct()
+    blocked, allowed = [sample.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(sample_rows // 2) for label in (1, 0)]
+    known = blocked.unionByName(allowed).toPandas()
     by_suffix = known.groupby(known.host.map(suffix_of)).label.agg(["size", "sum"]) if len(known) else pd.DataFrame(columns=["size", "sum"])
     suffixes = {s: (float(n), float((k + 1) / (n + 2))) for s, n, k in by_suffix.itertuples()}
 

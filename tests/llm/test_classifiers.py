@@ -81,3 +81,9 @@ def test_url_rules_and_trees(spark, folder):
     assert (rows[0].host, rows[0].path, rows[6].host, rows[5].path) == ("a.example.net", "/en/1", "", "")
     ruled = filter_urls(spark, folder).where("rule in ('example.com/de/', 'org/fr/')")
     assert ruled.where((F.col("block_score") >= 0.5) != (F.col("verdict") == "block")).count() <= 0.1 * ruled.count()
+
+
+def test_frequent_urls_do_not_fill_the_training_sample(spark):
+    urls = [f"http://a{i}.net/{i}" for i in range(30) for _ in range(40)] + [f"http://example.net/en/{i}/{i}" for i in range(8)] + ["http://other.com/x"]
+    rows = judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), sample_rows=20)
+    assert rows.where("rule is null").first().block_score > 0
