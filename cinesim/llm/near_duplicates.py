@@ -107,7 +107,8 @@ class NgramJoin:
     """One run of the join over ``documents`` (doc_id, text), with its tables below ``work_dir``."""
 
     def __init__(self, documents: DataFrame, work_dir: str, words: int = WORDS, percent: int = PERCENT) -> None:
-        self.documents, self.work_dir, self.words, self.percent = documents.select("doc_id", "text"), work_dir, words, percent
+        self.documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+        self.work_dir, self.words, self.percent = work_dir, words, percent
         spark = documents.sparkSession
         self.levels = spark.sparkContext.broadcast(frequency_levels(self.documents, words))
         self.sets = write_table(self._described(), f"{work_dir}/sets")
@@ -127,9 +128,9 @@ class NgramJoin:
                     ids = rare_first(ngram_set(text, words), levels.value)
                     n = len(ids)
                     found.append((n, key_of(ids), ids[: n - -(-percent * n // 100) + 1], range_counts(ids)))
-                yield pd.DataFrame(found, columns=["n", "key", "prefix", "ranges"]).assign(doc_id=rows.doc_id.to_numpy())[["doc_id", "n", "key", "prefix", "ranges"]]
+                yield pd.DataFrame(found, columns=["n", "key", "prefix", "ranges"]).assign(doc_id=rows.doc_id.to_numpy(), text_key=rows.text_key.to_numpy())[["doc_id", "text_key", "n", "key", "prefix", "ranges"]]
 
-        return self.documents.mapInPandas(describe, "doc_id long, n int, key long, prefix array<long>, ranges binary")
+        return self.documents.mapInPandas(describe, "doc_id long, text_key long, n int, key long, prefix array<long>, ranges binary")
 
     def _meetings(self) -> DataFrame:
         """Prefix n-grams of at least two texts, each with the text of its length class that has the fewest rarer n-grams.
@@ -220,6 +221,15 @@ class NgramJoin:
         return rows.join(of_key, "key", "left").select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+    def firsts(self) -> DataFrame:
+        """``doc_id, text_key`` of one document of each group, the first by id, and of all texts without words."""
+        roots = component_roots(self.links(), f"{self.work_dir}/components").withColumnRenamed("node", "key")
+        first = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_key")
+        of_key = self.sets.where("n > 0").groupBy("key").agg(F.min(first).alias("first")).join(roots, "key", "left")
+        of_group = of_key.groupBy(F.coalesce("root", "key").alias("root")).agg(F.min("first").alias("first"))
+        return of_group.select("first.doc_id", "first.text_key").unionByName(self.sets.where("n = 0").select("doc_id", "text_key").distinct())
+
+
 def key_of(ids: np.ndarray) -> int:
     return int.from_bytes(blake2b(ids.tobytes(), digest_size=8).digest(), "big", signed=True)
 
@@ -235,6 +245,17 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     return NgramJoin(documents, new_run_dir(documents.sparkSession, "near-duplicates"), words, percent).components()
 
 
+def without_near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """One row of ``documents`` for each group of near duplicates, the first by id; ids may be null or repeated.
+
+    Texts without words belong to no group; of those only exact repeats are dropped.
+    """
+    firsts = NgramJoin(documents, new_run_dir(documents.sparkSession, "near-duplicates"), words, percent).firsts()
+    kept = firsts.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents in ``folder``."""
     return near_duplicate_groups(read_documents(spark, folder))

@@ -25,12 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the first by id.
 
-    Shingles have five words and a similarity of 0.8 links.  Rows that repeat the
-    kept id are dropped too, unless their texts belong to other groups.
+    Shingles have five words and a similarity of 0.8 links.
     """
-    groups = near_duplicates.near_duplicate_groups(docs, words=5, percent=80)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.select(*COLUMNS).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept").dropDuplicates(["doc_id", "text"])
+    return near_duplicates.without_near_duplicates(docs.select(*COLUMNS), words=5, percent=80)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

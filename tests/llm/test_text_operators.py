@@ -14,7 +14,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from cinesim.llm.chat_format import loss_text, read_back, rendered_conversations
 from cinesim.llm.fingerprints import fingerprint, fingerprint_of, likeness
-from cinesim.llm.near_duplicates import near_duplicate_groups
+from cinesim.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from cinesim.llm.permutation import permuted
 from cinesim.llm.piece_lattice import Pieces, decoded_texts, encoded_texts, model_path
 from cinesim.llm.pseudonyms import pseudonymised
@@ -41,6 +41,13 @@ def test_near_duplicates_match_brute_force(spark, odd_rows, odd_documents, no_do
     assert near_duplicate_groups(no_documents).collect() == []
 
 
+def test_one_document_of_each_group_is_kept_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(None, one), (None, two + " more"), (3, two), (7, three), (7, one + " more"), (None, three), (8, ""), (8, ""), (9, None)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, one + " more"), (3, two), (7, three), (8, ""), (9, None)], key=str)
+
+
 def test_chains_of_near_copies_match_brute_force(spark):
     base = [f"w{i}" for i in range(80)]
     rows = [(100 - k, " ".join(base[: k % 7 * 3] + [f"own{k}"] + base[k % 7 * 3 :][k // 4 :])) for k in range(60)]
