@@ -14,13 +14,16 @@ Spark's driver.  Texts are read once, and only short rows are shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,21 +42,44 @@ NEAR_BEST = 1.002
 _SHORT, _KEPT = 32, 500_000
 #: A single space between two other characters starts a new word for the tokenizer, whatever stands around it.
 _SPLIT = re.compile(r"(?<=\S) (?=\S)")
+#: How byte-level tokenizers split a text before they merge bytes.
+_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
+def fast_encoding(tokenizer: str) -> tiktoken.Encoding:
+    """The merges of a byte-level tokenizer for a library that applies them several times faster, without special tokens."""
+    model = json.loads(tokenizer)["model"]
+    vocabulary = {token: i for token, i in model["vocab"].items() if not token.startswith("<|")}
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("only tokenizers whose ids are in the order of their merges can be used")
+    # Printable bytes stand for themselves in the vocabulary, the others for the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+    return tiktoken.Encoding("words", pat_str=_TOKEN, mergeable_ranks=ranks, special_tokens={})
+
+
 class WordIds(dict[str, bytes]):
-    """Packed ids of words after a space; frequent words are encoded once."""
+    """Packed ids of words after a space; frequent words are encoded once.
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    The two libraries may know different versions of Unicode, so words with other than
+    Latin characters, or with a special token, are left to the tokenizer's own.
+    """
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer, self.fast = Tokenizer.from_str(tokenizer), fast_encoding(tokenizer)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        if max(word) < "\u0250" and "<|" not in word:
+            ids = array("I", self.fast.encode_ordinary(" " + word)).tobytes()
+        else:
+            ids = self.encode(" " + word)
         if len(word) <= _SHORT:
             if len(self) >= _KEPT:
                 self.clear()
@@ -76,7 +102,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = LENGTH, end
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, last = WordIds(Tokenizer.from_str(shared.value)), np.array([end_id], "<u4").tobytes()
+        words, last = WordIds(shared.value), np.array([end_id], "<u4").tobytes()
         for rows in batches:
             for at in range(0, len(rows), 256):
                 found = []
