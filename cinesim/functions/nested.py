@@ -18,16 +18,16 @@ STRICT_JSON = {"allowSingleQuotes": "false"}
 def decode_records(cell: Column, strict: bool = True) -> Column:
     """Parse a JSON array of records; a malformed cell raises with ``strict``, else it gives null.
 
-    The parser ignores what follows a complete value, so the cell is parsed as one
-    field of an object, with a mark made from the cell behind it: text after the
-    array then breaks the object or hides the mark.
+    The parser ignores what follows a complete value, so the cell is parsed as the first
+    of two elements of an array, before a mark made from the cell.  A cell that is
+    anything but one value breaks the array, adds elements to it or hides the mark.
     """
-    mark = F.xxhash64(cell)
-    whole = F.concat(F.lit('{"records":'), cell, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
-    parsed = F.from_json(whole, f"records {RECORDS_SCHEMA}, mark bigint", STRICT_JSON | ({"mode": "FAILFAST"} if strict else {}))
+    mark = F.xxhash64(cell).cast("string")
+    pair = F.concat(F.lit("["), cell, F.lit(',[{"name":"'), mark, F.lit('"}]]'))
+    parsed = F.from_json(pair, f"array<{RECORDS_SCHEMA}>", STRICT_JSON | ({"mode": "FAILFAST"} if strict else {}))
     malformed = F.raise_error(F.lit("nested cell is not a JSON array of records")) if strict else F.lit(None)
-    # Bound to a lambda variable, the parsed object is made once.
-    return F.transform(F.array(parsed), lambda p: F.when(cell.isNull() | ((p["mark"] == mark) & p["records"].isNotNull()), p["records"]).otherwise(malformed))[0]
+    # Bound to a lambda variable, the parsed array is made once.
+    return F.transform(F.array(parsed), lambda p: F.when(cell.isNull() | ((F.size(p) == 2) & (F.get(p, F.lit(1))[0]["name"] == mark) & F.get(p, F.lit(0)).isNotNull()), F.get(p, F.lit(0))).otherwise(malformed))[0]
 
 
 def decoded_invalid(cell: Column, records: Column, need_job: bool = False) -> Column:

@@ -147,7 +147,7 @@ def test_decoded_invalid_agrees_with_exact_check(spark):
 def test_text_around_the_array_of_a_cell(spark):
     # Made-up cells: text after the array and elements that are no records are invalid, white space around it is not.
     cells = {
-        '[{"name":"A"}] junk': True, '[{"name":"A"}]]': True, '[{"name":"A"}],"mark":1}': True, '[{"name":"A"}],[]': True,
+        '[{"name":"A"}] junk': True, '[{"name":"A"}]]': True, '[{"name":"A"}],"mark":1}': True, '[{"name":"A"}],"x":1': True, '[],"records":[{"name":"Z"}]': True, "[]],[[]": True, '[{"name":"A"}],[]': True,
         '["{\\"name\\":\\"A\\"}"]': True, '{"name":"A"}': True, "": True, "[null]": True, "[1]": True,
         '\n[{"name":"A"}]': False, '\t [{"name":"A"}] \n': False, " []": False, '[{"name":"A","x":[{"y":1}]}]': False,
     }
