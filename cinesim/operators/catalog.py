@@ -75,6 +75,15 @@ def natural_join_rows(movies: DataFrame, credits: DataFrame) -> DataFrame:
     return expand_copies(natural_join(movies, credits))
 
 
+def complete_movies(movies: DataFrame) -> DataFrame:
+    """Catalog rows with a value in every column that the tag builder reads."""
+    return movies.select(*CATALOG_COLUMNS).dropna()
+
+
+def complete_credits(credits: DataFrame) -> DataFrame:
+    return credits.select("movie_id", "title", "cast", "crew").dropna(subset=["title", "cast", "crew"])
+
+
 def cleaned_join(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """Distinct joined rows with a value in each of the seven tag columns, with ``copies``.
 
@@ -84,17 +93,17 @@ def cleaned_join(movies: DataFrame, credits: DataFrame) -> DataFrame:
     it first lets the filter reach the Parquet scans and keeps null titles
     (which would all match each other) out of the join.
     """
-    m = movies.select(*CATALOG_COLUMNS).where(
-        F.col("id").isNotNull()
-        & F.col("title").isNotNull()
-        & F.col("overview").isNotNull()
-        & F.col("genres").isNotNull()
-        & F.col("keywords").isNotNull()
-    )
-    c = credits.select(*CREDITS_COLUMNS).where(
-        F.col("title").isNotNull() & F.col("cast").isNotNull() & F.col("crew").isNotNull()
-    )
-    return natural_join(m, c, null_safe=False)
+    return natural_join(complete_movies(movies), complete_credits(credits), null_safe=False)
+
+
+def joined_keys(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """``id, movie_id, title, copies`` of :func:`cleaned_join`, without its wide cells.
+
+    Rows of an export that share an id are copies, so keys tell joined rows apart.
+    """
+    m = collapse_copies(complete_movies(movies), ["id", "title"], "_m")
+    c = collapse_copies(complete_credits(credits), ["movie_id", "title"], "_c")
+    return m.join(c, "title").select("id", "movie_id", "title", (F.col("_m") * F.col("_c")).alias("copies"))
 
 
 def drop_null_rows(joined_rows: DataFrame, cols: Sequence[str] = TAG_INPUT_COLUMNS) -> DataFrame:

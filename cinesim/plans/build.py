@@ -11,11 +11,13 @@ folder and builds each stored table at most once, on first use:
 
 Every stored table is written and read back, so each later stage starts from
 files: lineage stays short, and a lost executor never recomputes the stages
-before the last written table.
+before the last written table.  The parameters and the stop list are stored first,
+so a build opened from its files goes on exactly as it began.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import cached_property
 
@@ -33,6 +35,10 @@ from cinesim.sources.tables import read_credits, read_movies, read_stop_terms
 NESTED_COLUMNS = {"genres": False, "keywords": False, "cast": False, "crew": True}  # column -> needs 'job'
 
 
+#: What the stored tables depend on, besides the exports and the stop list.
+PARAMETERS = ("vocabulary_size", "k", "cast_names", "director_job")
+
+
 class InvalidNestedCells(ValueError):
     """Raised when a nested cell feeding the build cannot be decoded."""
 
@@ -70,25 +76,36 @@ class CatalogBuild:
         return cls(spark, read_movies(spark, base_dir), read_credits(spark, base_dir), read_stop_terms(spark, base_dir), **kw)
 
     @classmethod
-    def open(cls, spark: SparkSession, run_dir: str, **kw) -> CatalogBuild:
+    def open(cls, spark: SparkSession, run_dir: str, movies: DataFrame | None = None, credits: DataFrame | None = None, **kw) -> CatalogBuild:
         """A stored build, from its files alone; tables that it lacks are made from those that it has.
 
-        To finish a build that was interrupted before its ``documents`` were
-        written, pass its ``run_dir`` to ``from_exports`` instead.
+        Its parameters and stop list are the stored ones; other parameters in ``kw`` than
+        those it was built with raise an error.  The exports are needed only to finish
+        a build that was interrupted before its ``documents`` were written, and to merge new films.
         """
-        return cls(spark, None, None, run_dir=run_dir, **kw)
+        if not store.is_stored(spark, f"{run_dir}/parameters"):
+            raise ValueError(f"{run_dir} holds no stored build")
+        parameters = json.loads(store.stored_table(spark, f"{run_dir}/parameters").first()[0])
+        return cls(spark, movies, credits, run_dir=run_dir, **(parameters | kw))
 
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
     def _stored(self, name: str, make: Callable[[], DataFrame], compression: str = "snappy") -> DataFrame:
+        self.stop_terms  # stored before any other table
         return store.stored_table(self.spark, self.path(name), make, compression)
 
-    @property
+    @cached_property
     def stop_terms(self) -> DataFrame:
-        if self._stop_terms is None:
-            return self.spark.createDataFrame([], "term string")
-        return self._stop_terms
+        """The stored stop list.  The parameters are stored after it, so where they are found the list is whole."""
+        given = self.spark.createDataFrame([], "term string") if self._stop_terms is None else self._stop_terms.select("term")
+        stored = store.stored_table(self.spark, self.path("stop_terms"), lambda: given.coalesce(1))
+        own = {name: getattr(self, name) for name in PARAMETERS}
+        parameters = store.stored_table(self.spark, self.path("parameters"), lambda: self.spark.createDataFrame([(json.dumps(own),)], "parameters string").coalesce(1))
+        built_with = json.loads(parameters.first()[0])
+        if built_with != own:
+            raise ValueError(f"{self.run_dir} was built with {built_with}, not with {own}")
+        return stored
 
     # -- items -------------------------------------------------------------
 
@@ -154,6 +171,19 @@ class CatalogBuild:
 
         return self._stored("items", make)
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """``pos, id, movie_id, title`` of the items, numbered from the keys alone while there are no tags."""
+        columns = ["pos", "id", "movie_id", "title"]
+        if "items" in self.__dict__ or store.is_stored(self.spark, self.path("items")):
+            return self.items.select(*columns)
+
+        def make() -> DataFrame:
+            keys = self._stored("item_keys", lambda: catalog.joined_keys(self.movies, self.credits))
+            return dense_positions(keys, ["id", "movie_id"], copies_col="copies").select(F.col("pos").cast("long"), *columns[1:])
+
+        return self._stored("positions", make)
+
     @cached_property
     def n_items(self) -> int:
         return self.items.count()

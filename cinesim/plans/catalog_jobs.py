@@ -45,7 +45,7 @@ def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """``pos, id, movie_id, title`` of every cleaned joined row."""
-    return CatalogBuild.from_exports(spark, base_dir).items.select("pos", "id", "movie_id", "title")
+    return CatalogBuild.from_exports(spark, base_dir).positions.select("pos", "id", "movie_id", "title")
 
 
 def head_rows(spark: SparkSession, base_dir: str, n: int = HEAD_ROWS) -> DataFrame:
@@ -133,7 +133,7 @@ def unstemmed_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def list_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every title a user can pick, once per item, in item order."""
-    return CatalogBuild.from_exports(spark, base_dir).items.select("pos", "title")
+    return CatalogBuild.from_exports(spark, base_dir).positions.select("pos", "title")
 
 
 def row_at_position(spark: SparkSession, base_dir: str, p: int = 0) -> DataFrame:
@@ -143,7 +143,7 @@ def row_at_position(spark: SparkSession, base_dir: str, p: int = 0) -> DataFrame
 
 def items_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles carried by two or more items, with the position a title lookup picks."""
-    items = CatalogBuild.from_exports(spark, base_dir).items
+    items = CatalogBuild.from_exports(spark, base_dir).positions
     return (
         items.groupBy("title")
         .agg(

@@ -83,11 +83,13 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return _finished(spark, path)[1]
 
 
-def stored_table(spark: SparkSession, path: str, make: Callable[[], DataFrame], compression: str = "snappy") -> DataFrame:
+def stored_table(spark: SparkSession, path: str, make: Callable[[], DataFrame] | None = None, compression: str = "snappy") -> DataFrame:
     """The table at ``path`` if an earlier run finished it, else the one that ``make`` gives, written there.
 
     What an interrupted write left behind is neither read nor removed; the table
     then goes to the next free name, ``path-2`` and so on.
     """
     place, finished = _finished(spark, path)
+    if not finished and make is None:
+        raise FileNotFoundError(f"no finished table at {path}")
     return spark.read.parquet(place) if finished else write_table(make(), place, compression)

@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinesim.plans import recommend_jobs, request_jobs, similarity_jobs
 from cinesim.plans.build import CatalogBuild
+from cinesim.plans.upsert import CatalogUpsert
 from cinesim.sources.tables import read_title_requests
 from tests.conftest import data_dir
 
@@ -30,6 +32,54 @@ def test_a_new_object_finishes_a_stored_build_without_rewriting_it(spark):
     assert len(stored) == 5 and stored == recommend_jobs.recommend_stored(spark, data_dir("sf0.001")).collect()
 
 
+TABLES = ["stop_terms", "documents", "items", "term_counts", "vocabulary", "postings", "similarity", "half_similarity"]
+
+
+@pytest.fixture(scope="module")
+def whole(spark):
+    build = CatalogBuild.from_exports(spark, data_dir("sf0.001"), vocabulary_size=300, k=4)
+    return build, {name: sorted(map(tuple, getattr(build, name).collect()), key=str) for name in TABLES}, sorted(map(tuple, build.neighbours().collect()))
+
+
+@pytest.mark.parametrize("last", TABLES)
+def test_a_build_stopped_after_any_table_goes_on_as_it_began(spark, whole, last):
+    _, tables, neighbours = whole
+    stopped = CatalogBuild.from_exports(spark, data_dir("sf0.001"), vocabulary_size=300, k=4)
+    for name in TABLES[: TABLES.index(last) + 1]:
+        getattr(stopped, name)
+    opened = CatalogBuild.open(spark, stopped.run_dir, stopped.movies, stopped.credits)
+    assert sorted(map(tuple, opened.neighbours().collect())) == neighbours
+    assert {name: sorted(map(tuple, getattr(opened, name).collect()), key=str) for name in TABLES} == tables
+
+
+def test_other_parameters_than_those_built_with_are_refused(spark, whole):
+    build = whole[0]
+    with pytest.raises(ValueError, match="was built with"):
+        CatalogBuild.open(spark, build.run_dir, k=3).neighbours()
+    with pytest.raises(ValueError, match="no stored build"):
+        CatalogBuild.open(spark, f"{build.run_dir}/nowhere")
+
+
+def test_new_films_merge_into_an_opened_build(spark):
+    exports = CatalogBuild.from_exports(spark, data_dir("sf0.001"))
+    even = [exports.movies.where("id % 2 = 0"), exports.credits.where("movie_id % 2 = 0")]
+    old = CatalogBuild(spark, *even, exports.stop_terms)
+    old.top()
+    new = [exports.movies.where("id % 2 <> 0"), exports.credits.where("movie_id % 2 <> 0")]
+    merged = CatalogUpsert(spark, CatalogBuild.open(spark, old.run_dir, *even), *new).neighbours()
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, exports.neighbours().collect()))
+    with pytest.raises(ValueError, match="exports"):
+        CatalogUpsert(spark, CatalogBuild.open(spark, old.run_dir), *new).neighbours()
+
+
+def test_titles_are_numbered_without_tags(spark):
+    for scale in ("sf0.001", "odd"):
+        build = CatalogBuild.from_exports(spark, data_dir(scale))
+        before = sorted(map(tuple, build.positions.collect()))
+        assert "Python" not in build.positions._jdf.queryExecution().toString() and "items" not in build.__dict__
+        assert before == sorted(map(tuple, build.items.select("pos", "id", "movie_id", "title").collect()))
+
+
 def test_any_projection_of_the_pairs_agrees_with_the_whole(spark):
     pairs = similarity_jobs.similar_pairs_above_threshold(spark, data_dir("sf0.001"))
     rows = pairs.collect()
