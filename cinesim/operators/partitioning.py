@@ -155,3 +155,24 @@ def salted_join(
     b = big.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts).cast("int"))
     s = small.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return b.drop("_salts").join(s.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def latest_not_after(rows: DataFrame, column: str, times: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the latest of ``times`` that is not after the timestamp in ``column``, as ``name``; null if there is none.
+
+    An as-of join without an equality: all distinct moments are dealt into ranges, a window per
+    range carries the latest time forward, and each range starts with the latest time before
+    it.  ``rows`` is read several times, so pass a written table.
+    """
+    asked = rows.where(F.col(column).isNotNull()).select(F.unix_micros(column).alias("_at"), F.lit(None).cast("long").alias("_time"))
+    known = times.toDF("_t").where("_t is not null").select(F.unix_micros("_t").alias("_at"), F.unix_micros("_t").alias("_time"))
+    moments = asked.unionByName(known).groupBy("_at").agg(F.max("_time").alias("_time"))
+    dealt = moments.withColumn("_range", bucket_of(["_at"], sample_boundaries(moments, ["_at"], default_buckets(rows))))
+    latest, before = None, {}
+    for r in dealt.groupBy("_range").agg(F.max("_time").alias("latest")).orderBy("_range").collect():
+        before[r["_range"]] = latest
+        latest = latest if r.latest is None else r.latest
+    so_far = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.coalesce(F.max("_time").over(so_far), _literal_lookup(F.col("_range"), before, "long"))
+    answers = dealt.select(F.timestamp_micros("_at").alias(column), F.timestamp_micros(found).alias(name))
+    return rows.join(answers, column, "left")

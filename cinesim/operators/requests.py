@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinesim.functions.text import WHITESPACE_CLASS
-from cinesim.operators.partitioning import bucket_of, default_buckets, sample_boundaries
+from cinesim.operators.partitioning import bucket_of, default_buckets, salted_join, sample_boundaries
 
 REQUEST_COLUMNS = ["request_id", "session_id", "requested_at", "received_at", "title", "client"]
 
@@ -226,6 +226,20 @@ def heavy_hitters(requests: DataFrame, share: float = 0.01, counters: int = MG_C
     return exact.where(F.col("requests") >= F.lit(share * n)).select("title", F.col("requests").cast("long"))
 
 
+def follow_through(shown: DataFrame, requests: DataFrame) -> DataFrame:
+    """``rank, shown, followed``: recommendations shown, and those whose title the session looked up afterwards.
+
+    ``shown`` has a row per recommendation: ``request_id, session_id, requested_at, rank, title``.
+    Whether any later lookup matches depends only on the session's last one of that
+    title, so each row meets at most one other, however often the session asked.
+    """
+    last = requests.where(F.col("title").isNotNull()).groupBy("session_id", "title").agg(F.max("requested_at").alias("last_at"))
+    met = salted_join(shown, last, ["session_id", "title"], "left", spread_by=["request_id", "rank"])
+    return met.groupBy("rank").agg(
+        F.count(F.lit(1)).alias("shown"), F.count_if(F.coalesce(F.col("last_at") > F.col("requested_at"), F.lit(False))).alias("followed")
+    )
+
+
 def resolution_by_client(requests: DataFrame, item_titles: DataFrame) -> DataFrame:
     """Per client: lookups, how many resolve exactly, carry no title, or miss only by case or surrounding spaces.
 

@@ -122,7 +122,7 @@ def _dense(pdf: pd.DataFrame, lo: int, hi: int, terms: np.ndarray) -> np.ndarray
     return m
 
 
-def _tile_scores(key, left: pd.DataFrame, right: pd.DataFrame, block: int, n_items: int):
+def tile_scores(key, left: pd.DataFrame, right: pd.DataFrame, block: int, n_items: int):
     ti, tj = int(key[0]), int(key[1])
     lo_i, hi_i = ti * block, min((ti + 1) * block, n_items)
     lo_j, hi_j = tj * block, min((tj + 1) * block, n_items)
@@ -143,7 +143,7 @@ def tiled_pair_scores(postings: DataFrame, n_items: int, block: int = DEFAULT_BL
     """``src, dst, score`` for every ordered pair with a positive score, diagonal included."""
 
     def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        ti, tj, lo_i, lo_j, s = _tile_scores(key, left, right, block, n_items)
+        ti, tj, lo_i, lo_j, s = tile_scores(key, left, right, block, n_items)
         r, c = np.nonzero(s > 0)
         src, dst, val = r + lo_i, c + lo_j, s[r, c]
         if ti != tj:
@@ -180,7 +180,7 @@ def tiled_candidates(
         return rows + lo_r, cols + lo_c, s[rows, cols]
 
     def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        ti, tj, lo_i, lo_j, s = _tile_scores(key, left, right, block, n_items)
+        ti, tj, lo_i, lo_j, s = tile_scores(key, left, right, block, n_items)
         if half:
             s = s.astype(np.float16).astype(np.float32)
         parts = [emit(s, lo_i, lo_j)]
@@ -269,7 +269,7 @@ def tiled_pairs_at_least(postings: DataFrame, n_items: int, threshold: float, bl
     """
 
     def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        ti, tj, lo_i, lo_j, s = _tile_scores(key, left, right, block, n_items)
+        ti, tj, lo_i, lo_j, s = tile_scores(key, left, right, block, n_items)
         ok = (s >= threshold) & (s > 0)
         if ti == tj:
             ok &= np.triu(np.ones_like(ok, dtype=bool), k=1)
@@ -292,7 +292,7 @@ def tiled_histogram(postings: DataFrame, n_items: int, block: int = DEFAULT_BLOC
     """
 
     def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        ti, tj, lo_i, lo_j, s = _tile_scores(key, left, right, block, n_items)
+        ti, tj, lo_i, lo_j, s = tile_scores(key, left, right, block, n_items)
         b = np.where(s > 0, np.minimum(np.ceil(s * 10), 10), 0).astype(np.int64)
         if ti == tj:
             # Diagonal entries are an item with itself, not part of the population.
@@ -340,9 +340,10 @@ def tiled_candidates_between(
     def keyed(p: DataFrame, side: str) -> DataFrame:
         blk = F.floor(F.col("pos") / F.lit(block)).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        own = [F.col(c).alias(c) for c in ("pos", "term_id", "n")]  # both sides may come from one table
         if side == "rows":
-            return p.select(blk.alias("ti"), every.alias("tj"), "pos", "term_id", "n")
-        return p.select(every.alias("ti"), blk.alias("tj"), "pos", "term_id", "n")
+            return p.select(blk.alias("ti"), every.alias("tj"), *own)
+        return p.select(every.alias("ti"), blk.alias("tj"), *own)
 
     def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left):
@@ -360,7 +361,7 @@ def tiled_candidates_between(
             return _no_pairs()
         lp = left[left["term_id"] != MEMBER_TERM]
         rp = right[right["term_id"] != MEMBER_TERM] if len(right) else right
-        _, _, lo_i, _, s = _tile_scores(key, lp, rp, block, n_items)
+        _, _, lo_i, _, s = tile_scores(key, lp, rp, block, n_items)
         s = s[np.ix_(seeds - lo_i, cand - lo_j)]
         k = min(keep, s.shape[1])
         idx = np.argsort(-s, axis=1, kind="stable")[:, :k]
@@ -388,7 +389,7 @@ def tiled_score_bins(postings: DataFrame, n_items: int, bins: int = 1 << 16, blo
     """
 
     def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        ti, tj, _, _, s = _tile_scores(key, left, right, block, n_items)
+        ti, tj, _, _, s = tile_scores(key, left, right, block, n_items)
         if ti == tj:
             np.fill_diagonal(s, 0.0)
         v = s[s > 0]

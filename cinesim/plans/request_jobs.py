@@ -25,19 +25,19 @@ def dedupe_title_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def lookup_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct requested title with the item a lookup would use as seed (nulls when none)."""
     titles = read_title_requests(spark, base_dir).where(F.col("title").isNotNull()).select("title").distinct()
-    lookup = ranking.first_position_by_title(CatalogBuild.from_exports(spark, base_dir).items)
+    lookup = ranking.first_position_by_title(CatalogBuild.from_exports(spark, base_dir).positions)
     return titles.join(lookup, "title", "left").select("title", "pos", "id")
 
 
 def unresolved_title_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookups with a null or unknown title, written to a quarantine table."""
-    items = CatalogBuild.from_exports(spark, base_dir).items
+    items = CatalogBuild.from_exports(spark, base_dir).positions
     bad = requests.unresolved(_log(spark, base_dir), items)
     return store.write_table(bad, store.new_run_dir(spark, "quarantine_requests"))
 
 
 def request_counts_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
-    items = CatalogBuild.from_exports(spark, base_dir).items
+    items = CatalogBuild.from_exports(spark, base_dir).positions
     return requests.counts_by_title(_log(spark, base_dir), items)
 
 
@@ -65,7 +65,7 @@ def approx_heavy_hitter_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def client_resolution_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per client type: distinct lookups, exact resolutions, null titles and case/space near misses."""
-    items = CatalogBuild.from_exports(spark, base_dir).items
+    items = CatalogBuild.from_exports(spark, base_dir).positions
     return requests.resolution_by_client(_log(spark, base_dir), items)
 
 
@@ -92,11 +92,14 @@ def answer_requests(build: CatalogBuild, log: DataFrame) -> DataFrame:
     tasks by request id.
     """
     store.write_table(requests.unresolved(log, build.items), build.path("quarantine_requests"))
+    return store.write_table(shown_answers(build, log.select("request_id", "title")).select(*ANSWER_COLUMNS), build.path("answers"))
+
+
+def shown_answers(build: CatalogBuild, log: DataFrame) -> DataFrame:
+    """The rows that answer each lookup of ``log``, with its other columns; ``title`` is the one shown."""
     answers = store.write_table(answers_by_title(build), build.path("answers_by_title"))
-    resolved = log.where(F.col("title").isNotNull()).select("request_id", "title")
-    joined = salted_join(resolved, answers, ["title"], "inner", spread_by=["request_id"])
-    out = joined.select("request_id", F.col("rank").cast("int"), "pos", "id", F.col("shown_title").alias("title"), "score")
-    return store.write_table(out, build.path("answers"))
+    joined = salted_join(log.where(F.col("title").isNotNull()), answers, ["title"], "inner", spread_by=["request_id"])
+    return joined.drop("title").withColumnRenamed("shown_title", "title").withColumn("rank", F.col("rank").cast("int"))
 
 
 def answer_title_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,6 +108,14 @@ def answer_title_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return answer_requests(build, _log(spark, base_dir)).select(*ANSWER_COLUMNS)
 
 
+def recommendation_follow_through(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rank, how many recommendations were shown and how many of them the same session looked up later."""
+    build, log = CatalogBuild.from_exports(spark, base_dir), _log(spark, base_dir)
+    shown = shown_answers(build, log.select("request_id", "session_id", "requested_at", "title"))
+    shown = store.write_table(shown.select("request_id", "session_id", "requested_at", "rank", "title"), build.path("shown"))
+    return requests.follow_through(shown, log)
+
+
 def recommended_item_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each item was shown across all answered lookups, and how often at rank 1."""
     answers = answer_title_requests(spark, base_dir)

@@ -54,11 +54,26 @@ TITLE_REQUESTS_SCHEMA = T.StructType(
 
 STOP_TERMS_SCHEMA = T.StructType([T.StructField("term", T.StringType())])
 
+MOVIE_VERSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("served_from", T.TimestampType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("overview", T.StringType()),
+        T.StructField("genres", T.StringType()),
+        T.StructField("keywords", T.StringType()),
+    ]
+)
+
+SESSION_ACCOUNTS_SCHEMA = T.StructType([T.StructField("session_id", T.LongType()), T.StructField("account_id", T.LongType())])
+
 SCHEMAS = {
     "movies": MOVIES_SCHEMA,
     "credits": CREDITS_SCHEMA,
     "title_requests": TITLE_REQUESTS_SCHEMA,
     "stop_terms": STOP_TERMS_SCHEMA,
+    "movie_versions": MOVIE_VERSIONS_SCHEMA,
+    "session_accounts": SESSION_ACCOUNTS_SCHEMA,
 }
 
 
@@ -85,3 +100,11 @@ def read_title_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_stop_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "stop_terms")
+
+
+def read_movie_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "movie_versions")
+
+
+def read_session_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "session_accounts")

@@ -66,8 +66,8 @@ def stemmed(text: str) -> str:
 
 
 class Model:
-    def __init__(self, base_dir: str, vocabulary_size: int = 5000):
-        self.movies = load(base_dir, "movies")
+    def __init__(self, base_dir: str, vocabulary_size: int = 5000, movies: list[dict] | None = None):
+        self.movies = load(base_dir, "movies") if movies is None else movies
         self.credits = load(base_dir, "credits")
         self.stop = {r["term"] for r in load(base_dir, "stop_terms")}
         self.rows = cleaned(joined_rows(self.movies, self.credits))
