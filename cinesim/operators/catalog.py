@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinesim.operators.partitioning import split_join
+
 CATALOG_COLUMNS = ["id", "title", "overview", "genres", "keywords"]
 CREDITS_COLUMNS = ["movie_id", "title", "cast", "crew"]
 JOINED_COLUMNS = ["id", "movie_id", "title", "overview", "genres", "keywords", "cast", "crew"]
@@ -59,15 +61,18 @@ def natural_join(
     """
     left = movies.select(*CATALOG_COLUMNS)
     right = credits.select(*CREDITS_COLUMNS)
-    keys = list(on) if on else shared_columns(left, right)
-    lc = collapse_copies(left, left.columns, "_lc").alias("l")
-    rc = collapse_copies(right, right.columns, "_rc").alias("r")
-    cond = [(F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) if null_safe else F.col(f"l.{k}") == F.col(f"r.{k}")) for k in keys]
-    joined = lc.join(rc, cond, "inner")
-    out = []
-    for c in JOINED_COLUMNS:
-        out.append(F.col(f"l.{c}") if c in left.columns else F.col(f"r.{c}"))
-    return joined.select(*out, (F.col("_lc") * F.col("_rc")).alias("copies"))
+    [key] = on or shared_columns(left, right)
+    if not null_safe:
+        left, right = left.where(F.col(key).isNotNull()), right.where(F.col(key).isNotNull())
+    pairs = split_join(collapse_copies(left, left.columns, "_lc"), collapse_copies(right, right.columns, "_rc"), key, rows_per_key(left, right, key))
+    return pairs.select(*JOINED_COLUMNS, (F.col("_lc") * F.col("_rc")).alias("copies"))
+
+
+def rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``key, left_rows, right_rows`` of the keys that both tables have; only the keys are read."""
+    l = left.groupBy(key).agg(F.count(F.lit(1)).alias("left_rows"))
+    r = right.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("right_rows"))
+    return l.join(r, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def natural_join_rows(movies: DataFrame, credits: DataFrame) -> DataFrame:
@@ -153,6 +158,24 @@ def joined_null_counts(movies: DataFrame, credits: DataFrame) -> DataFrame:
     return wide.unpivot([], TAG_INPUT_COLUMNS, "column_name", "nulls")
 
 
+def joined_duplicates(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """``duplicates``: rows of the cleaned join that repeat an earlier one in all seven tag columns, without forming it.
+
+    Each joined row pairs a catalog row with a credits row of the same title.  So a title has as many
+    joined rows as the product of its rows on both sides, and as many different ones as the
+    product of its different rows.  Cells are compared by their checksums.
+    """
+
+    def summed(rows: DataFrame, cells: list[str], side: str) -> DataFrame:
+        kinds = rows.groupBy("title", F.xxhash64(*cells).alias("_a"), F.hash(*cells).alias("_b")).agg(F.count(F.lit(1)).alias("n"))
+        return kinds.groupBy("title").agg(F.sum("n").alias(f"{side}_rows"), F.count(F.lit(1)).alias(f"{side}_kinds"))
+
+    m = summed(complete_movies(movies), ["id", "overview", "genres", "keywords"], "m")
+    c = summed(complete_credits(credits), ["cast", "crew"], "c")
+    repeated = F.sum(F.col("m_rows") * F.col("c_rows") - F.col("m_kinds") * F.col("c_kinds"))
+    return m.join(c, "title").agg(F.coalesce(repeated, F.lit(0)).cast("long").alias("duplicates"))
+
+
 def duplicate_count(df: DataFrame, cols: Sequence[str], copies: str | None = None) -> DataFrame:
     """Rows that repeat an earlier row (three equal rows count two); removes nothing.
 
@@ -163,15 +186,24 @@ def duplicate_count(df: DataFrame, cols: Sequence[str], copies: str | None = Non
     return df.agg((n - F.count_distinct(F.struct(*cols))).cast("long").alias("duplicates"))
 
 
-def head_rows(rows: DataFrame, n: int, order: Sequence) -> DataFrame:
-    """The first ``n`` rows in a stable order, numbered from 1.
+def head_rows(movies: DataFrame, credits: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of the natural join by ``id, movie_id`` and the other columns, nulls first, numbered from 1.
 
-    ``orderBy(...).limit(n)`` plans as a distributed top-n (each task keeps
-    its best ``n``), so only ``n`` rows per task reach the final merge.
+    The first rows belong to the first ``n`` films whose title has credits, and to the first
+    ``n`` pairs of film and credits among these.  Both are found from the keys, each as a distributed
+    top-n; only the wide cells of these few rows are read and joined.
     """
-    from pyspark.sql import Window
-
-    top = rows.orderBy(*order).limit(n)
+    title = F.col("title").eqNullSafe(F.col("_title"))
+    order = [F.asc_nulls_first(c) for c in JOINED_COLUMNS]
+    matched = movies.select("id", "title").join(credits.select(F.col("title").alias("_title")), title, "left_semi")
+    films = matched.select("id").distinct().orderBy(order[0]).limit(n).select(F.col("id").alias("_id"))
+    keys = movies.select("id", "title").join(F.broadcast(films), F.col("id").eqNullSafe(F.col("_id")), "left_semi").distinct()
+    credit_keys = credits.select("movie_id", F.col("title").alias("_title")).distinct()
+    first = credit_keys.join(keys, title).select("id", "movie_id", "title").orderBy(*order[:3]).limit(n)
+    first = first.select(F.col("id").alias("_id"), F.col("movie_id").alias("_movie_id"), F.col("title").alias("_title"))
+    own = movies.join(F.broadcast(first), F.col("id").eqNullSafe(F.col("_id")) & title, "left_semi")
+    theirs = credits.join(F.broadcast(first), F.col("movie_id").eqNullSafe(F.col("_movie_id")) & title, "left_semi")
+    top = natural_join_rows(own, theirs).orderBy(*order).limit(n)
     return top.withColumn("row_number", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -157,6 +157,37 @@ def salted_join(
     return b.drop("_salts").join(s.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def split_join(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """All pairs of rows with equal ``key``, null equal to null, where one key may hold a large share of both sides.
+
+    ``sizes`` has ``key, left_rows, right_rows``.  A key with more pairs than one task should make is
+    split on both sides: its pairs form a grid, and each task joins one part of the left
+    rows to one part of the right ones.  ``key`` comes from the left side; other columns
+    must have different names.
+    """
+    pairs = F.col("left_rows") * F.col("right_rows")
+    many = sizes.where(pairs > rows_per_task).agg(F.sum(pairs.cast("double"))).first()[0]
+    renamed = right.withColumnRenamed(key, "_key")
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    if many is None:
+        return left.join(renamed, same).drop("_key")
+    # At most MOST_HOT_KEYS, as in hot_keys.
+    cells = F.ceil(pairs / F.lit(max(rows_per_task, many / MOST_HOT_KEYS)))
+    across = F.least(cells, F.ceil(F.sqrt(cells * F.col("left_rows") / F.col("right_rows"))))
+    hot = sizes.where(cells > 1).select(F.col(key).alias("_hot"), across.cast("int").alias("_across"), F.ceil(cells / across).cast("int").alias("_down"))
+
+    def dealt(rows: DataFrame, column: str, own: str, other: str) -> DataFrame:
+        parts, copies = F.coalesce(F.col(own), F.lit(1)), F.coalesce(F.col(other), F.lit(1))
+        part = F.pmod(F.xxhash64(*rows.columns), parts).cast("int").alias(f"{own}_part")
+        told = rows.join(F.broadcast(hot), F.col(column).eqNullSafe(F.col("_hot")), "left")
+        return told.select(*rows.columns, part, F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"{other}_part"))
+
+    l = dealt(left, key, "_across", "_down")
+    r = dealt(renamed, "_key", "_down", "_across").withColumnsRenamed({"_across_part": "_a", "_down_part": "_d"})
+    grid = (F.col("_across_part") == F.col("_a")) & (F.col("_down_part") == F.col("_d"))
+    return l.join(r, same & grid).drop("_key", "_across_part", "_down_part", "_a", "_d")
+
+
 def latest_not_after(rows: DataFrame, column: str, times: DataFrame, name: str) -> DataFrame:
     """``rows`` with the latest of ``times`` that is not after the timestamp in ``column``, as ``name``; null if there is none.
 

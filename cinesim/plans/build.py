@@ -146,13 +146,11 @@ class CatalogBuild:
     def join_report(self) -> DataFrame:
         """``measure, value``: nulls per tag column of the joined rows before cleaning, and repeated rows after.
 
-        Null counts come from per-title summaries of each export; repeated rows
-        from the distinct joined rows with their copy counts.  The report is
+        Both come from per-title summaries of each export.  The report is
         written beside the item table.
         """
         nulls = {r["column_name"]: r["nulls"] for r in catalog.joined_null_counts(self.movies, self.credits).collect()}
-        cleaned = self.documents.groupBy(*catalog.TAG_INPUT_COLUMNS).agg(F.sum("copies").alias("copies"))
-        repeated = cleaned.agg(F.sum("copies") - F.count(F.lit(1))).first()[0] or 0
+        repeated = catalog.joined_duplicates(self.movies, self.credits).first()[0]
         report = [(f"nulls:{c}", int(nulls[c] or 0)) for c in catalog.TAG_INPUT_COLUMNS] + [("repeated_rows", int(repeated))]
         return store.write_table(self.spark.createDataFrame(report, "measure string, value bigint"), self.path("join_report"))
 

@@ -38,9 +38,7 @@ def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the cleaned joined table that repeat an earlier row."""
-    joined = catalog.cleaned_join(read_movies(spark, base_dir), read_credits(spark, base_dir))
-    seven = joined.groupBy(*catalog.TAG_INPUT_COLUMNS).agg(F.sum("copies").alias("copies"))
-    return seven.agg((F.coalesce(F.sum("copies"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicates"))
+    return catalog.joined_duplicates(read_movies(spark, base_dir), read_credits(spark, base_dir))
 
 
 def row_positions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,9 +48,7 @@ def row_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def head_rows(spark: SparkSession, base_dir: str, n: int = HEAD_ROWS) -> DataFrame:
     """First ``n`` joined rows in ``(id, movie_id, title, overview, ...)`` order, nulls first."""
-    rows = natural_join_titles(spark, base_dir)
-    order = [F.asc_nulls_first(c) for c in ["id", "movie_id", "title", "overview", "genres", "keywords", "cast", "crew"]]
-    out = catalog.head_rows(rows, n, order)
+    out = catalog.head_rows(read_movies(spark, base_dir), read_credits(spark, base_dir), n)
     return out.select(
         F.col("row_number").cast("int"), "id", "movie_id", "title", "overview", "genres", "keywords", "cast", "crew"
     )
