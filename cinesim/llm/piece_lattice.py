@@ -35,12 +35,12 @@ from sentencepiece import sentencepiece_model_pb2
 from cinesim.llm.texts import read_documents
 from cinesim.sources.store import new_run_dir, write_table
 
-BUCKET_CHARS = 8_000_000
+BUCKET_CHARS = 2_000_000
 SPACE = "▁"
 #: What a character without a piece adds to a path, below the worst score of a piece.
 _UNKNOWN = -10
-#: White space, then other characters; no piece may reach over the end of such a word.
-_WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: White space, then letters or other characters, or else both; no piece may reach over the end of such a word.
+_WORDS = (re.compile(f"{SPACE}*[^\\W\\d_]+|{SPACE}*(?:[^\\w{SPACE}\n]|[\\d_])+|{SPACE}+|\n"), re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"))
 _LONG = 24
 _NORMAL, _BYTE = 1, 6
 
@@ -55,6 +55,7 @@ class Pieces:
     as_bytes: list[bytes]
     unigram: bool
     inner_pairs: frozenset[str]
+    word: re.Pattern[str]
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -65,23 +66,23 @@ class Pieces:
         if rule.precompiled_charsmap or not rule.add_dummy_prefix or rule.remove_extra_whitespaces or not model.trainer_spec.byte_fallback or kind not in (1, 2):
             raise ValueError(f"{path}: only unigram and BPE models with byte pieces and without text normalisation can be used")
         normal = {p.piece: i for i, p in enumerate(model.pieces) if p.type == _NORMAL}
-        if any(len(_WORD.findall(p)) > 1 for p in normal):
+        word = next((w for w in _WORDS if all(len(w.findall(p)) < 2 for p in normal)), None)
+        if word is None:
             raise ValueError(f"{path}: a piece reaches over the end of a word")
         as_bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else p.piece.replace(SPACE, " ").encode() if p.type == _NORMAL else b"" for p in model.pieces]
         pairs = frozenset(p[i : i + 2] for p in normal for i in range(len(p) - 1))
         byte_ids = [i for i, p in enumerate(model.pieces) if p.type == _BYTE]
-        return cls(normal, {p: model.pieces[i].score for p, i in normal.items()}, byte_ids, as_bytes, kind == 1, pairs)
+        return cls(normal, {p: model.pieces[i].score for p, i in normal.items()}, byte_ids, as_bytes, kind == 1, pairs, word)
 
     def words(self, text: str | None) -> list[str]:
-        """The words of a text.  Long ones are also cut between characters that are neighbours in no piece."""
-        found = []
-        for word in _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            if len(word) <= _LONG:
-                found.append(word)
-                continue
-            cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.inner_pairs), len(word)]
-            found += [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-        return found
+        return self.word.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+    def parts(self, word: str) -> list[str]:
+        """A long word is also cut between characters that are neighbours in no piece."""
+        if len(word) <= _LONG:
+            return [word]
+        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.inner_pairs), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def word_ids(self, word: str, cuts: Sequence[int]) -> bytes:
         """The ids of a word that is cut into pieces, as packed 32-bit numbers."""
@@ -141,6 +142,10 @@ class WordIds(dict[str, bytes]):
 
     def __missing__(self, word: str) -> bytes:
         p = self.pieces
+        parts = p.parts(word)
+        if len(parts) > 1:
+            self[word] = b"".join([self[part] for part in parts])
+            return self[word]
         cuts = best_cuts(word, p.scores, self.longest, self.unknown) if p.unigram else merged_cuts(word, p.scores)
         self[word] = p.word_ids(word, cuts)
         return self[word]
@@ -218,7 +223,7 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, bucket_chars: int = BUCK
     spark = documents.sparkSession
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(1, ceil(chars / bucket_chars))
-    shared = spark.sparkContext.broadcast(pieces)
+    shared, kind = spark.sparkContext.broadcast(vars(pieces)), Pieces  # plain values, as workers may lack this package
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=6)
@@ -229,19 +234,20 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, bucket_chars: int = BUCK
     texts = dealt.mapInPandas(packed, "bucket int, doc_id long, packed binary").repartition("bucket")
 
     def short_words(words: set[str], bucket: int | None) -> Iterator[pd.DataFrame]:
-        short = [word for word in words if len(word) <= _LONG]
+        p = kind(**shared.value)
+        short = list({part for word in words for part in p.parts(word) if len(part) <= _LONG})
         if short:
             yield pd.DataFrame({"word": short, "bucket": bucket})
 
     def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, seen = None, set()
+        p, now, seen = kind(**shared.value), None, set()
         unpack = zstandard.ZstdDecompressor()
         for rows in batches:
             for bucket, data in zip(rows.bucket, rows.packed, strict=True):
                 if bucket != now:
                     yield from short_words(seen, now)
                     now, seen = bucket, set()
-                seen.update(shared.value.words(unpack.decompress(data).decode()))
+                seen.update(p.words(unpack.decompress(data).decode()))
         yield from short_words(seen, now)
 
     # A task may get several buckets; sorted, it holds the words of one at a time.
@@ -253,11 +259,11 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, bucket_chars: int = BUCK
     coded = coded.select(F.explode("buckets").alias("bucket"), "word", F.coalesce("cuts", F.sequence(F.lit(0), F.length("word"))).alias("cuts"))
 
     def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        p, unpack = shared.value, zstandard.ZstdDecompressor()
+        p, unpack = kind(**shared.value), zstandard.ZstdDecompressor()
         ids_of = WordIds(p)
         for word, cuts in zip(words.word, words.cuts, strict=True):
             ids_of[word] = p.word_ids(word, cuts)
-        ids = [np.frombuffer(b"".join([ids_of[w] for w in p.words(unpack.decompress(t).decode())]), np.int32) for t in texts.packed]
+        ids = [np.frombuffer(b"".join(map(ids_of.__getitem__, p.words(unpack.decompress(t).decode()))), np.int32) for t in texts.packed]
         return pd.DataFrame({"doc_id": texts.doc_id, "ids": pd.Series(ids, index=texts.index, dtype=object)})
 
     return texts.groupBy("bucket").cogroup(coded.groupBy("bucket")).applyInPandas(assemble, "doc_id long, ids array<int>")
@@ -265,11 +271,11 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, bucket_chars: int = BUCK
 
 def decoded_texts(spark: SparkSession, pieces: Pieces):
     """A column function from ids to texts, the inverse of the encoding."""
-    shared = spark.sparkContext.broadcast(pieces)
+    shared, kind = spark.sparkContext.broadcast(vars(pieces)), Pieces
 
     @F.pandas_udf(StringType())
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(shared.value.decode).astype(object)
+        return ids.map(kind(**shared.value).decode).astype(object)
 
     return decode
 

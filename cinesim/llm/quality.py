@@ -147,11 +147,12 @@ def quality_scores(documents: DataFrame, labels: DataFrame, folds: int = 4, held
     empty ones, repeated rows get equal scores, other columns are ignored, and an
     empty table gives an empty result.
     """
-    model = documents.sparkSession.sparkContext.broadcast(train(documents, labels, fold_of("doc_id", folds) != held_out))
+    model = train(documents, labels, fold_of("doc_id", folds) != held_out)
+    shared, kind = documents.sparkSession.sparkContext.broadcast(vars(model)), FactorisationMachine  # plain values, as workers may lack this package
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return texts.map(model.value.score).astype("float64")
+        return texts.map(kind(**shared.value).score).astype("float64")
 
     return documents.select("doc_id", score("text").alias("score")).select(
         "doc_id",

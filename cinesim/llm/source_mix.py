@@ -158,11 +158,12 @@ def _mixed(documents: DataFrame, keep: Sequence[str], seed: int, block_words: in
     targets = np.array(target_words(sizes.tolist()))
     block = max(block_words, ceil(targets.sum() / MOST_BLOCKS))
     n_shards = max(1, ceil(targets.sum() / shard_words))
-    plan = spark.sparkContext.broadcast(MixPlan(number, sizes, targets, np.cumsum(by_bucket, axis=1) - by_bucket, block, n_shards, seed))
+    plan = MixPlan(number, sizes, targets, np.cumsum(by_bucket, axis=1) - by_bucket, block, n_shards, seed)
+    shared, kind = spark.sparkContext.broadcast(vars(plan)), MixPlan  # plain values, as workers may lack this package
 
     @F.pandas_udf(T.StructType([T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType()), T.StructField("draws", DRAWS)]))
     def drawn(source: pd.Series, bucket: pd.Series, before: pd.Series, size: pd.Series) -> pd.DataFrame:
-        p = plan.value
+        p = kind(**shared.value)
         which = np.array([p.sources[None if pd.isna(s) else s] for s in source], np.int64)
         start = p.offsets[which, bucket.to_numpy()] + before.to_numpy()
         return pd.DataFrame({"source_size": p.sizes[which], "target": p.targets[which], "draws": p.draws(which, start, size.to_numpy())})

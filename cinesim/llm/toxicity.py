@@ -101,11 +101,11 @@ def train(documents: DataFrame, labels: DataFrame, learnable: Column | None = No
 
 def toxicity_scorer(spark: SparkSession, model: ToxicityModel):
     """A column function from texts to scores from 0 to 1; null and empty texts get the score of no n-grams."""
-    shared = spark.sparkContext.broadcast(model)
+    shared, kind = spark.sparkContext.broadcast(vars(model)), ToxicityModel  # plain values, as workers may lack this package
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.score).astype("float64")
+        return texts.map(kind(**shared.value).score).astype("float64")
 
     return score
 
