@@ -7,6 +7,8 @@ return the columns of the documents table.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents with pseudonyms for personal data."""
-    return pseudonyms.pseudonymised(docs.select(*COLUMNS), "cinesim").withColumn("n_chars", F.length("text").cast("long"))
+    """The same documents with pseudonyms for personal data.
+
+    The key is the session's setting ``spark.cinesim.pseudonymKey``.  Without one, a run gets a random
+    key that nobody keeps: values stay linked within the run, and nothing can be traced back.
+    """
+    key = spark.conf.get("spark.cinesim.pseudonymKey", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymised(docs.select(*COLUMNS), key).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
