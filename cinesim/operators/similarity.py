@@ -23,6 +23,7 @@ Three plans compute the same numbers:
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -195,7 +196,9 @@ def tiled_candidates(
     return left.groupBy("ti", "tj").cogroup(right.groupBy("ti", "tj")).applyInPandas(run, schema)
 
 
-def top_per_seed(candidates: DataFrame, n_items: int, keep: int, seeds: DataFrame | None = None) -> DataFrame:
+def top_per_seed(
+    candidates: DataFrame, n_items: int, keep: int, seeds: DataFrame | None = None, first: Sequence[int] | None = None
+) -> DataFrame:
     """``src, dst, score, rank``: each seed's ``keep`` best candidates, ranked 1..keep.
 
     Order is score descending, then ``dst`` ascending.  Every seed (positions
@@ -204,18 +207,19 @@ def top_per_seed(candidates: DataFrame, n_items: int, keep: int, seeds: DataFram
     scores, so the zeros a short list needs are always present, even for a
     seed with no terms.  A ``row_number`` filter is planned as a window group
     limit, which keeps only ``keep`` rows per seed on the map side before the
-    shuffle.  ``seeds`` (a ``pos`` column) restricts the padding to some seeds.
+    shuffle.  ``seeds`` (a ``pos`` column) restricts the padding to some seeds;
+    ``first`` names the first ``keep`` positions where they aren't ``0 .. keep-1``.
     """
     spark = candidates.sparkSession
     score_type = candidates.schema["score"].dataType
     w = Window.partitionBy("src").orderBy(F.desc("score"), F.asc("dst"))
     # Limit first: the window group limit keeps `keep` rows per seed before the shuffle.
     best = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= keep).drop("rank")
-    pad = min(keep, n_items)
+    first = range(min(keep, n_items)) if first is None else first
     seed_pos = spark.range(n_items).select(F.col("id").alias("pos")) if seeds is None else seeds.select("pos")
     padding = seed_pos.select(
         F.col("pos").alias("src"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pad - 1).cast("long"))).alias("dst"),
+        F.explode(F.array(*[F.lit(p) for p in first]).cast("array<bigint>")).alias("dst"),
         F.lit(0.0).cast(score_type).alias("score"),
     )
     merged = best.unionByName(padding).groupBy("src", "dst").agg(F.max("score").alias("score"))

@@ -27,23 +27,26 @@ def tag_tokens(
     cast_names: int = DEFAULT_CAST_NAMES,
     director_job: str = DEFAULT_DIRECTOR_JOB,
     decoded: dict[str, Column] | None = None,
+    left_out: str | None = None,
 ) -> Column:
     """The unstemmed token list of a joined row, before lower-casing.
 
-    ``decoded`` may hold already-decoded record columns by source column name.
+    ``decoded`` may hold already-decoded record columns by source column name;
+    ``left_out`` names a column whose tokens are left out.
     """
     rec = decoded or {c: nested.decode_records(F.col(c)) for c in ("genres", "keywords", "cast", "crew")}
     genres = nested.record_names(rec["genres"])
     keywords = nested.record_names(rec["keywords"])
     cast = nested.first_names(rec["cast"], cast_names)
     directors = nested.names_with_job(rec["crew"], director_job)
-    return F.concat(
-        text.squash_spaces(genres),
-        text.squash_spaces(keywords),
-        text.split_words(F.col("overview")),
-        text.squash_spaces(cast),
-        text.squash_spaces(directors),
-    )
+    fields = {
+        "genres": text.squash_spaces(genres),
+        "keywords": text.squash_spaces(keywords),
+        "overview": text.split_words(F.col("overview")),
+        "cast": text.squash_spaces(cast),
+        "crew": text.squash_spaces(directors),
+    }
+    return F.concat(*[tokens for column, tokens in fields.items() if column != left_out])
 
 
 def with_unstemmed_tags(joined: DataFrame, **kw) -> DataFrame:

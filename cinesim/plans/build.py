@@ -36,7 +36,7 @@ NESTED_COLUMNS = {"genres": False, "keywords": False, "cast": False, "crew": Tru
 
 
 #: What the stored tables depend on, besides the exports and the stop list.
-PARAMETERS = ("vocabulary_size", "k", "cast_names", "director_job")
+PARAMETERS = ("vocabulary_size", "k", "cast_names", "director_job", "left_out")
 
 
 class InvalidNestedCells(ValueError):
@@ -58,6 +58,7 @@ class CatalogBuild:
         block: int = similarity.DEFAULT_BLOCK,
         cast_names: int = tags.DEFAULT_CAST_NAMES,
         director_job: str = tags.DEFAULT_DIRECTOR_JOB,
+        left_out: str | None = None,
     ):
         self.spark = spark
         self.movies = movies
@@ -69,6 +70,7 @@ class CatalogBuild:
         self.block = block
         self.cast_names = cast_names
         self.director_job = director_job
+        self.left_out = left_out
 
     @classmethod
     def from_exports(cls, spark: SparkSession, base_dir: str, **kw) -> CatalogBuild:
@@ -102,7 +104,7 @@ class CatalogBuild:
         stored = store.stored_table(self.spark, self.path("stop_terms"), lambda: given.coalesce(1))
         own = {name: getattr(self, name) for name in PARAMETERS}
         parameters = store.stored_table(self.spark, self.path("parameters"), lambda: self.spark.createDataFrame([(json.dumps(own),)], "parameters string").coalesce(1))
-        built_with = json.loads(parameters.first()[0])
+        built_with = {"left_out": None} | json.loads(parameters.first()[0])
         if built_with != own:
             raise ValueError(f"{self.run_dir} was built with {built_with}, not with {own}")
         return stored
@@ -122,7 +124,7 @@ class CatalogBuild:
             if self.movies is None or self.credits is None:
                 raise ValueError(f"{self.run_dir} holds no finished documents table, and no exports were given to make it")
             joined = catalog.cleaned_join(self.movies, self.credits)
-            return tag_documents(joined, self.cast_names, self.director_job)
+            return tag_documents(joined, self.cast_names, self.director_job, self.left_out)
 
         return self._stored("documents", make)
 
@@ -184,7 +186,19 @@ class CatalogBuild:
 
     @cached_property
     def n_items(self) -> int:
-        return self.items.count()
+        """The number of items, for plans that count on dense positions."""
+        n, last = self.items.agg(F.count(F.lit(1)), F.max("pos")).first()
+        if n and last != n - 1:
+            raise ValueError(f"films were withdrawn from {self.run_dir}: it serves its stored tables, but new ones need a new build")
+        return n
+
+    def without(self, column: str) -> CatalogBuild:
+        """A build of the same items whose tags leave out one of the metadata columns."""
+        own = {name: getattr(self, name) for name in PARAMETERS} | {"left_out": column}
+        other = CatalogBuild(self.spark, self.movies, self.credits, self.stop_terms, block=self.block, **own)
+        cells = self.documents.drop("_invalid", "tags")
+        other.documents = other._stored("documents", lambda: tag_documents(cells, self.cast_names, self.director_job, column))
+        return other
 
     # -- vectors -----------------------------------------------------------
 
@@ -276,7 +290,10 @@ class CatalogBuild:
 
 
 def tag_documents(
-    joined: DataFrame, cast_names: int = tags.DEFAULT_CAST_NAMES, director_job: str = tags.DEFAULT_DIRECTOR_JOB
+    joined: DataFrame,
+    cast_names: int = tags.DEFAULT_CAST_NAMES,
+    director_job: str = tags.DEFAULT_DIRECTOR_JOB,
+    left_out: str | None = None,
 ) -> DataFrame:
     """Joined rows with ``_invalid`` (an undecodable nested cell) and stemmed ``tags``.
 
@@ -290,7 +307,7 @@ def tag_documents(
     for c, need_job in NESTED_COLUMNS.items():
         invalid = invalid | nested.decoded_invalid(F.col(c), F.col(f"_{c}"), need_job)
     flagged = decoded.withColumn("_invalid", invalid)
-    tokens = tags.tag_tokens(cast_names, director_job, {c: F.col(f"_{c}") for c in NESTED_COLUMNS})
+    tokens = tags.tag_tokens(cast_names, director_job, {c: F.col(f"_{c}") for c in NESTED_COLUMNS}, left_out)
     unstemmed = F.when(~F.col("_invalid"), F.lower(F.array_join(tokens, " ")))
     return flagged.select(
         "id", "movie_id", "title", "overview", "genres", "keywords", "cast", "crew", "copies", "_invalid",
@@ -301,6 +318,6 @@ def tag_documents(
 def unstemmed_items(build: CatalogBuild) -> DataFrame:
     """``pos, id, title, tags`` with the lower-cased tag document before stemming."""
     docs = build.documents.drop("tags")
-    with_tags = tags.with_unstemmed_tags(docs, cast_names=build.cast_names, director_job=build.director_job)
+    with_tags = tags.with_unstemmed_tags(docs, cast_names=build.cast_names, director_job=build.director_job, left_out=build.left_out)
     keyed = with_tags.select("id", "movie_id", F.col("tags").alias("unstemmed"))
     return build.items.join(keyed, ["id", "movie_id"]).select("pos", "id", "title", F.col("unstemmed").alias("tags"))

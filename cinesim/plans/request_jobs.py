@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesim.operators import ranking, requests
+from cinesim.operators import ranking, requests, sessions, spelling
 from cinesim.operators.partitioning import salted_join
 from cinesim.plans.build import CatalogBuild
 from cinesim.sources import store
@@ -116,6 +116,19 @@ def recommendation_follow_through(spark: SparkSession, base_dir: str) -> DataFra
     return requests.follow_through(shown, log)
 
 
+def titles_looked_up_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each title, the five titles most often looked up in the same sessions."""
+    build = CatalogBuild.from_exports(spark, base_dir)
+    visits = sessions.session_titles(read_title_requests(spark, base_dir), build.positions)
+    return sessions.looked_up_together(visits, build.path("sessions"))
+
+
+def suggest_titles(spark: SparkSession, base_dir: str, max_edits: int = spelling.MAX_EDITS) -> DataFrame:
+    """For every lookup title that no item carries, the item titles nearest in spelling."""
+    build = CatalogBuild.from_exports(spark, base_dir)
+    return spelling.nearest_titles(read_title_requests(spark, base_dir), build.positions, build.path("spelling"), max_edits)
+
+
 def recommended_item_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each item was shown across all answered lookups, and how often at rank 1."""
     answers = answer_title_requests(spark, base_dir)

@@ -62,17 +62,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return files.exists(file)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    files, file = _located(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(file)] if files.exists(file) else []
+
+
 def remove_table(spark: SparkSession, path: str) -> None:
     """Remove a table that the caller itself has written in this run."""
     files, file = _located(spark, path)
     files.delete(file, True)
 
 
+def is_finished(spark: SparkSession, place: str) -> bool:
+    """Whether the table written to exactly this place is whole."""
+    return _exists(spark, f"{place}/_SUCCESS")
+
+
 def _finished(spark: SparkSession, path: str) -> tuple[str, bool]:
     """Where the finished table of this name lies, or else the next free place for it."""
     place, attempt = path, 1
     while _exists(spark, place):
-        if _exists(spark, f"{place}/_SUCCESS"):
+        if is_finished(spark, place):
             return place, True
         attempt += 1
         place = f"{path}-{attempt}"
