@@ -4,13 +4,14 @@ Two texts are linked when the Jaccard similarity of their sets of word n-grams
 reaches a threshold.  The n-grams of a set are ordered by rarity; linked sets must
 then share one of their first few, the prefix.  Texts meet on prefix n-grams, and
 three bounds drop most of these pairs without looking at the sets: their lengths,
-the places of the shared n-gram, and how the n-grams spread over hash ranges (the
-suffix filter).  Each pair that is left is verified once on the whole sets.
+the places of the shared n-gram, and the bits in which short sketches of the sets
+differ.  Each pair that is left is verified once on the whole sets.
 
 Texts with equal sets are one text here.  A large group of near copies would still
 give a pair for every two of them, so pairs are formed in two steps: first every
 text meets only one text of its length class per n-gram, then only texts
-meet that the first step has not connected.  No link between components is lost.
+meet that the first step has not connected.  These bring brief sketches along, so
+few texts that merely share passages become pairs.  No link between components is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from cinesim.llm.texts import encoded, read_documents, window_hashes, word_hashes
 from cinesim.operators.graph import component_roots
@@ -34,6 +34,8 @@ PERCENT = 85
 PART_TEXTS = 256
 #: N-grams are counted in so many slots; only the order of rare and frequent ones depends on it.
 SLOTS = 1 << 16
+#: Sketches that go with every n-gram of a text have at most so many bits, so they rule out fewer of the long texts.
+BRIEF_BITS = 1024
 #: A filter of so many bits spares the texts without a pair a second shuffle.
 FILTER_BITS = 1 << 22
 
@@ -86,21 +88,27 @@ def _filters(percent: int, a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (most >= least_overlap(n, m, percent))
 
 
-def range_counts(ids: np.ndarray) -> bytes:
-    """How many n-grams lie in each hash range; there are about half as many ranges, a power of two, as n-grams."""
-    ranges = 1 << max(3, int(len(ids)).bit_length() - 1)
-    return np.minimum(255, np.bincount(ids & (ranges - 1), minlength=ranges)).astype(np.uint8).tobytes()
+def sketch(ids: np.ndarray, most_bits: int = 1 << 30) -> np.ndarray:
+    """One to two bits per n-gram, in a power of two of 64-bit numbers: whether an odd number of n-grams fall on a bit.
+
+    An n-gram that only one of two sets has changes one bit, so the sets differ in at least as many n-grams as their sketches in bits.
+    """
+    bits = min(most_bits, max(64, 1 << int(len(ids)).bit_length()))
+    odd = (np.bincount(ids & (bits - 1), minlength=bits) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64)
 
 
-def most_common(a: bytes, b: bytes) -> int:
-    """The most common n-grams that two sets can have, given their range counts."""
-    few, many = sorted((np.frombuffer(a, np.uint8).astype(np.int32), np.frombuffer(b, np.uint8).astype(np.int32)), key=len)
-    return int(np.minimum(few, many.reshape(-1, len(few)).sum(axis=0)).sum())
+def differing_bits(a: str, b: str) -> Column:
+    """In how many bits two sketches differ, the longer one folded to half its length; 0 if it is longer still."""
+    words = F.least(F.size(a), F.size(b))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda s: F.when(F.size(s) > words, F.zip_with(F.slice(s, 1, words), F.slice(s, words + 1, F.size(s)), xor)).otherwise(F.col(s))
+    return F.coalesce(F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(xor(x, y))), F.lit(0), lambda total, n: total + n), F.lit(0))
 
 
-@F.pandas_udf(IntegerType())
-def suffix_bound(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([most_common(x, y) for x, y in zip(a, b, strict=True)], dtype="int32")
+def _alike(n: Column, m: Column, a: str, b: str, percent: int) -> Column:
+    """Whether the sketches ``a`` and ``b`` of sets of ``n`` and ``m`` n-grams allow a link."""
+    return differing_bits(a, b) <= n + m - 2 * least_overlap(n, m, percent)
 
 
 class NgramJoin:
@@ -127,10 +135,10 @@ class NgramJoin:
                 for text in rows.text:
                     ids = rare_first(ngram_set(text, words), levels.value)
                     n = len(ids)
-                    found.append((n, key_of(ids), ids[: n - -(-percent * n // 100) + 1], range_counts(ids)))
-                yield pd.DataFrame(found, columns=["n", "key", "prefix", "ranges"]).assign(doc_id=rows.doc_id.to_numpy(), text_key=rows.text_key.to_numpy())[["doc_id", "text_key", "n", "key", "prefix", "ranges"]]
+                    found.append((n, key_of(ids), ids[: n - -(-percent * n // 100) + 1], sketch(ids), sketch(ids, BRIEF_BITS)))
+                yield pd.DataFrame(found, columns=["n", "key", "prefix", "sketch", "brief"]).assign(doc_id=rows.doc_id.to_numpy(), text_key=rows.text_key.to_numpy())[["doc_id", "text_key", "n", "key", "prefix", "sketch", "brief"]]
 
-        return self.documents.mapInPandas(describe, "doc_id long, text_key long, n int, key long, prefix array<long>, ranges binary")
+        return self.documents.mapInPandas(describe, "doc_id long, text_key long, n int, key long, prefix array<long>, sketch array<long>, brief array<long>")
 
     def _meetings(self) -> DataFrame:
         """Prefix n-grams of at least two texts, each with the text of its length class that has the fewest rarer n-grams.
@@ -151,9 +159,9 @@ class NgramJoin:
         The whole sets of all ``b`` that meet one ``a`` come together with the set of
         ``a``, in parts of bounded size, and a task holds one ``a`` at a time.
         """
-        of = lambda c: self._classes("n", "ranges").select(F.col("key").alias(c), F.struct("n", "ranges", "doc_id").alias(f"of_{c}"))
+        of = lambda c: self._classes("n", "sketch").select(F.col("key").alias(c), F.struct("n", "sketch", "doc_id").alias(f"of_{c}"))
         close = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("needed", least_overlap(F.col("of_a.n"), F.col("of_b.n"), self.percent))
-        close = close.where(suffix_bound("of_a.ranges", "of_b.ranges") >= F.col("needed"))
+        close = close.where(_alike(F.col("of_a.n"), F.col("of_b.n"), "of_a.sketch", "of_b.sketch", self.percent))
         part = F.floor((F.row_number().over(Window.partitionBy("a").orderBy("b")) - 1) / PART_TEXTS)
         close = close.select("a", "b", "needed", F.col("of_a.doc_id").alias("doc_a"), F.col("of_b.doc_id").alias("doc_b")).withColumn("part", part.cast("int"))
         close = write_table(close, f"{self.work_dir}/{name}-pairs")
@@ -205,9 +213,12 @@ class NgramJoin:
         roots = write_table(component_roots(links, f"{self.work_dir}/first-components"), f"{self.work_dir}/first-roots")
         placed = meetings.select("ngram", "t", F.col("t.key").alias("node")).join(roots, "node", "left").select("ngram", "t", F.coalesce("root", "node").alias("root"))
         apart = placed.withColumn("roots", F.min("root").over(Window.partitionBy("ngram")) != F.max("root").over(Window.partitionBy("ngram"))).where("roots")
-        apart = write_table(apart.drop("roots"), f"{self.work_dir}/apart")
-        a, b = (apart.select("ngram", F.col("t").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b"))
-        rest = a.join(b, "ngram").where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b")) & _filters(self.percent, "a", "b"))
+        sketches = self._classes("brief").select(F.col("key").alias("node"), "brief")
+        apart = apart.drop("roots").withColumn("node", F.col("t.key")).join(sketches, "node").drop("node")
+        apart = write_table(apart, f"{self.work_dir}/apart")
+        a, b = (apart.select("ngram", F.col("t").alias(c), F.col("root").alias(f"root_{c}"), F.col("brief").alias(f"brief_{c}")) for c in ("a", "b"))
+        near = _filters(self.percent, "a", "b") & _alike(F.col("a.n"), F.col("b.n"), "brief_a", "brief_b", self.percent)
+        rest = a.join(b, "ngram").where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b")) & near)
         rest = rest.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
         return links.unionByName(self._verified(rest.join(write_table(first, f"{self.work_dir}/tried"), ["a", "b"], "left_anti"), "rest"))
 
