@@ -41,7 +41,9 @@ SPACE = "▁"
 _UNKNOWN = -10
 #: White space, then letters or other characters, or else both; no piece may reach over the end of such a word.
 _WORDS = (re.compile(f"{SPACE}*[^\\W\\d_]+|{SPACE}*(?:[^\\w{SPACE}\n]|[\\d_])+|{SPACE}+|\n"), re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"))
+#: Longer words are folded where their text is put together; the cuts of the others fit into the bits of an integer.
 _LONG = 24
+_DONE = 1 << 29
 _NORMAL, _BYTE = 1, 6
 
 
@@ -151,30 +153,30 @@ class WordIds(dict[str, bytes]):
         return self[word]
 
 
-_CUTS = "array<int>"
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), place)
 
 
-def _span(start: Column, end: Column) -> Column:
-    return F.shiftleft(start.cast("long"), 32) + end
+def _all_cuts(length: Column) -> Column:
+    return _bit(length + 1) - 1
 
 
 def _merged(edges: Column, length: Column) -> Column:
-    """Cuts of a word after all merges: time and again the best-scored pair of neighbours, the first of equals, is joined."""
-    lookup = F.map_from_entries(F.transform(edges, lambda e: F.struct(_span(e.start, e.end), e.score)))
+    """Cuts of a word after all merges: time and again the best-scored pair of neighbours, the first of equals, is joined.
+
+    An edge joins two neighbours if both of its ends are cuts and one cut lies between them.
+    As that happens once at most, there are no more merges than edges.
+    """
+    ordered = F.array_sort(F.transform(edges, lambda e: F.struct((-e.score).alias("cost"), e.start.alias("start"), (_bit(e.start) + _bit(e.end)).alias("ends"), (_bit(e.end) - _bit(e.start + 1)).alias("inside"))))
 
     def merge(state: Column, _: Column) -> Column:
-        cuts, table = state.cuts, state.table
-        options = F.transform(
-            F.sequence(F.lit(0), F.size(cuts) - 3),
-            lambda i: F.struct(F.try_element_at(table, _span(F.get(cuts, i), F.get(cuts, i + 2))).alias("score"), (-i).alias("at")),
-        )
-        best = F.array_max(F.filter(options, lambda o: o.score.isNotNull()))
-        joined = F.transform(F.array(best), lambda b: F.when(b.isNull(), cuts).otherwise(F.concat(F.slice(cuts, F.lit(1), 1 - b.at), F.slice(cuts, 3 - b.at, F.size(cuts)))))[0]
-        new = F.transform(F.array(joined), lambda c: F.struct(c.alias("cuts"), table.alias("table"), (F.size(c) == F.size(cuts)).alias("done")))[0]
-        return F.when(state.done | (F.size(cuts) < 3), state).otherwise(new)
+        cuts = state.cuts
+        joins = F.filter(state.edges, lambda e: (F.bit_count(cuts.bitwiseAND(e.inside)) == 1) & (cuts.bitwiseAND(e.ends) == e.ends))
+        # The cut between the best neighbours goes; without any, a bit above all places says so.
+        left = cuts - F.coalesce(cuts.bitwiseAND(F.get(joins, F.lit(0)).inside), F.lit(-_DONE))
+        return F.when(cuts >= _DONE, state).otherwise(F.struct(left.alias("cuts"), state.edges.alias("edges")))
 
-    start = F.struct(F.sequence(F.lit(0), length).cast(_CUTS).alias("cuts"), lookup.alias("table"), F.lit(False).alias("done"))
-    return F.aggregate(F.sequence(F.lit(1), length), start, merge, lambda state: state.cuts)
+    return F.aggregate(edges, F.struct(_all_cuts(length).alias("cuts"), ordered.alias("edges")), merge, lambda state: state.cuts.bitwiseAND(F.lit(_DONE - 1)))
 
 
 def _viterbi(edges: Column, length: Column, unknown: float) -> Column:
@@ -192,11 +194,12 @@ def _viterbi(edges: Column, length: Column, unknown: float) -> Column:
         first = F.get(state.best, state.cuts[0]).start
         return F.when(state.cuts[0] == 0, state).otherwise(F.struct(F.concat(F.array(first), state.cuts).alias("cuts"), state.best.alias("best")))
 
-    return F.aggregate(F.sequence(F.lit(1), length), F.struct(F.array(length).alias("cuts"), best.alias("best")), back, lambda state: state.cuts)
+    path = F.aggregate(F.sequence(F.lit(1), length), F.struct(F.array(length).alias("cuts"), best.alias("best")), back, lambda state: state.cuts)
+    return F.aggregate(path, F.lit(0), lambda cuts, place: cuts + _bit(place))
 
 
 def encoded_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word, cuts`` for a table of distinct words: where each word is cut into pieces.
+    """``word, cuts`` for a table of distinct short words: where each is cut into pieces, as one bit per place from 0 to its length.
 
     Merging starts from single characters, so a BPE lattice needs only edges of two and
     more.  Words without any edge are left out; they are cut into characters.
@@ -256,13 +259,13 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, bucket_chars: int = BUCK
     # Used twice below: written, so that the texts are cut into words once.
     uses = write_table(uses, f"{new_run_dir(spark, 'encoding')}/words").repartition("word")
     coded = uses.join(encoded_words(uses.select("word"), pieces), "word", "left")
-    coded = coded.select(F.explode("buckets").alias("bucket"), "word", F.coalesce("cuts", F.sequence(F.lit(0), F.length("word"))).alias("cuts"))
+    coded = coded.select(F.explode("buckets").alias("bucket"), "word", F.coalesce("cuts", _all_cuts(F.length("word"))).alias("cuts"))
 
     def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         p, unpack = kind(**shared.value), zstandard.ZstdDecompressor()
         ids_of = WordIds(p)
         for word, cuts in zip(words.word, words.cuts, strict=True):
-            ids_of[word] = p.word_ids(word, cuts)
+            ids_of[word] = p.word_ids(word, [i for i in range(len(word) + 1) if cuts >> i & 1])
         ids = [np.frombuffer(b"".join(map(ids_of.__getitem__, p.words(unpack.decompress(t).decode()))), np.int32) for t in texts.packed]
         return pd.DataFrame({"doc_id": texts.doc_id, "ids": pd.Series(ids, index=texts.index, dtype=object)})
 
