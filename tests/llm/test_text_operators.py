@@ -87,6 +87,20 @@ def test_encoding_matches_the_tokenizer_library(spark, odd_documents, no_documen
     assert encoded_texts(no_documents, pieces).collect() == []
 
 
+def test_encoding_shuffles_nothing_and_forgets_words(spark, odd_documents):
+    pieces = Pieces.load(model_path())
+    coded, forgetful = encoded_texts(odd_documents, pieces), encoded_texts(odd_documents, pieces, words_held=3)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(map(str, coded.collect())) == sorted(map(str, forgetful.collect()))
+
+
+def test_ids_that_are_no_text_can_be_decoded(spark):
+    pieces = Pieces.load(model_path())
+    rows = spark.createDataFrame([([pieces.byte_ids[0xFF], pieces.ids["a"]],), ([],), (None,)], "ids array<int>")
+    assert [r[0] for r in rows.select(decoded_texts(spark, pieces)("ids")).collect()] == ["\ufffda", "", None]
+
+
 def test_pseudonyms_keep_the_format_and_the_links(spark, odd_documents):
     # The personal data is made up for this test.
     texts = ["4111 1111 1111 1111, 4111111111111111.", "4111111111111112", "ann.b7@mail.example (ann.b7@mail.example)", "10.0.0.7 1999-02-28 28/02/1999", "+1 (555) 010-9999, 555-010-9999", "v 1.2, 99/99/1999", "", None]
