@@ -321,7 +321,7 @@ def encoded_texts(documents: DataFrame, pieces: Pieces, words_held: int = WORDS_
             for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"], strict=True):
                 text = text.as_py()
                 doc_ids.append(doc_id)
-                packed.append(b"".join([numbers[w] for w in p.words(text)]))
+                packed.append(b"".join(map(numbers.__getitem__, p.words(text))))
                 chars += len(text or "")
                 if chars >= TEXT_CHARS or len(numbers) >= words_held:
                     yield from numbers.new_parts()
