@@ -376,7 +376,7 @@ def decoded_texts(spark: SparkSession, pieces: Pieces) -> Callable[[str | Column
     """
     first = max(pieces.byte_ids, default=-1) + 1
     low = F.split(F.lit(",".join(x.hex() for x in pieces.as_bytes[:first])), ",", -1)
-    high = F.split(F.lit("\n".join(x.decode() for x in pieces.as_bytes[first:])), "\n", -1)
+    high = F.split(F.lit("\0".join(x.decode() for x in pieces.as_bytes[first:])), "\0", -1)
 
     def decode(ids: str | Column) -> Column:
         texts = F.transform(ids, lambda i: F.when(i >= first, F.get(high, i - first)).otherwise(F.unhex(F.get(low, i)).cast("string")))

@@ -97,8 +97,9 @@ def test_encoding_shuffles_nothing_and_forgets_words(spark, odd_documents):
 
 def test_ids_that_are_no_text_can_be_decoded(spark):
     pieces = Pieces.load(model_path())
-    rows = spark.createDataFrame([([pieces.byte_ids[0xFF], pieces.ids["a"]],), ([],), (None,)], "ids array<int>")
-    assert [r[0] for r in rows.select(decoded_texts(spark, pieces)("ids")).collect()] == ["\ufffda", "", None]
+    pieces.as_bytes.append(b"\n")
+    rows = spark.createDataFrame([([pieces.byte_ids[0xFF], pieces.ids["a"], len(pieces.as_bytes) - 1],), ([],), (None,)], "ids array<int>")
+    assert [r[0] for r in rows.select(decoded_texts(spark, pieces)("ids")).collect()] == ["\ufffda\n", "", None]
 
 
 def test_pseudonyms_keep_the_format_and_the_links(spark, odd_documents):
